@@ -138,8 +138,17 @@ def practitioner_directory_sync(feed: DataFrame, entries: DataFrame,
                                 partner: str = DEFAULT_PARTNER) -> DataFrame:
     """Per NPI of the drop: create, tag, keep or duplicate against existing practitioners."""
     df = clean_feed(feed).withColumn("npi", F.col("prov_npi"))
-    first = first_rows(df, "npi", ["prov_first_name", "prov_last_name", "prov_title"])
-    out = decide(first, "npi", match_summary(practitioner_keys(entries, partner)))
+    first = first_rows(df, "npi", PRACTITIONER_FIELDS)
+    return practitioner_decisions(first, match_summary(practitioner_keys(entries, partner)))
+
+
+# Feed fields a practitioner decision carries from the first row of its NPI.
+PRACTITIONER_FIELDS = ["prov_first_name", "prov_last_name", "prov_title"]
+
+
+def practitioner_decisions(first: DataFrame, summary: DataFrame) -> DataFrame:
+    """Decision rows from the first feed row per NPI and the existing-practitioner summary."""
+    out = decide(first, "npi", summary)
     return out.select(
         "npi", "file_name", "line_no", "action", "target_entry_id", "match_count", "tagged_count",
         F.concat(F.col("prov_first_name"), F.lit(" "), F.col("prov_last_name")).alias("name_text"),
