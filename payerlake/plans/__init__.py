@@ -7,9 +7,9 @@ computes the same result in DuckDB over tables of the same names.
 
 from __future__ import annotations
 
-from importlib import resources
+from importlib import resources as package_files
 
 
 def reference_sql(name: str) -> str:
     """Text of the DuckDB statement ``name.sql`` kept beside the job modules."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return package_files.files(__package__).joinpath(f"{name}.sql").read_text()
