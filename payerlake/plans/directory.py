@@ -361,3 +361,80 @@ def provider_entity_clusters_job(spark, folder: str) -> DataFrame:
 def directory_change_set_job(spark, folder: str) -> DataFrame:
     """The change set of the folder's directory drop."""
     return directory_change_set(*_tables(spark, folder))
+
+
+# Identifier systems stamped on directory resources built from a drop.
+SOURCE_SYSTEM = "urn:directory:source-line"
+
+
+def _sparse(resource: Column) -> Column:
+    return F.to_json(resource, {"ignoreNullFields": "true"})
+
+
+def _directory_id(resource_type: str, key: Column) -> Column:
+    return F.sha2(F.concat_ws("|", F.lit("directory"), F.lit(resource_type), key), 256)
+
+
+def directory_new_resources(feed: DataFrame, entries: DataFrame, partner: str = DEFAULT_PARTNER) -> DataFrame:
+    """Resources to create for the (non-null) keys of a drop that match no existing entry.
+
+    Practitioners carry the typed NPI, the drop line and the partner tag, and
+    a name of text, family, given and prefix; organisations the normalised
+    name; locations the address and phone, status ``active``.  Ids are
+    hashes of the type and match key, so the same key always builds the same
+    resource.  Returns ``resource_type``, ``match_key``, ``resource_id``,
+    ``address_line`` (locations, for the new-location feed) and
+    ``resource_json``.
+    """
+    line_id = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+
+    def identifiers(first: Column | None) -> Column:
+        parts = [F.struct(F.lit(SOURCE_SYSTEM).alias("system"), line_id.alias("value"), F.lit(None).cast("string").alias("use")),
+                 F.struct(F.lit(partner).alias("system"), F.lit("partner").alias("value"), F.lit("secondary").alias("use"))]
+        return F.array(*([first] if first is not None else []), *parts)
+
+    prac = (practitioner_directory_sync(feed, entries, partner)
+            .where((F.col("action") == "create") & F.col("npi").isNotNull()))
+    prac_id = _directory_id("Practitioner", F.col("npi"))
+    npi_identifier = F.struct(F.lit(NPI_SYSTEM).alias("system"), F.col("npi").alias("value"),
+                              F.lit("official").alias("use"))
+    practitioner = F.struct(
+        F.lit("Practitioner").alias("resourceType"), prac_id.alias("id"),
+        identifiers(npi_identifier).alias("identifier"),
+        F.array(F.struct(F.col("name_text").alias("text"), F.col("name_family").alias("family"),
+                         F.when(F.col("name_given").isNotNull(), F.array("name_given")).alias("given"),
+                         F.when(F.col("name_prefix").isNotNull(), F.array("name_prefix")).alias("prefix")))
+        .alias("name"),
+        F.lit(True).alias("active"))
+    orgs = (organization_directory_sync(feed, entries, partner)
+            .where((F.col("action") == "create") & F.col("name_key").isNotNull()))
+    org_id = _directory_id("Organization", F.col("name_key"))
+    organization = F.struct(F.lit("Organization").alias("resourceType"), org_id.alias("id"),
+                            identifiers(None).alias("identifier"), F.col("name").alias("name"),
+                            F.lit(True).alias("active"))
+    locs = (location_directory_sync(feed, entries, partner)
+            .where((F.col("action") == "create") & F.col("address_key").isNotNull()))
+    loc_id = _directory_id("Location", F.col("address_key"))
+    location = F.struct(
+        F.lit("Location").alias("resourceType"), loc_id.alias("id"),
+        identifiers(None).alias("identifier"), F.col("status").alias("status"),
+        F.struct(F.when(F.col("address_line").isNotNull(), F.array("address_line")).alias("line"),
+                 F.col("city").alias("city"), F.col("state").alias("state"),
+                 F.col("postal_code").alias("postalCode")).alias("address"),
+        F.when(F.col("phone").isNotNull(), F.array(F.struct(F.lit("phone").alias("system"),
+                                                            F.col("phone").alias("value")))).alias("telecom"))
+    none = F.lit(None).cast("string")
+    return (prac.select(F.lit("Practitioner").alias("resource_type"), F.col("npi").alias("match_key"),
+                        prac_id.alias("resource_id"), none.alias("address_line"),
+                        _sparse(practitioner).alias("resource_json"))
+            .unionByName(orgs.select(F.lit("Organization").alias("resource_type"), F.col("name_key").alias("match_key"),
+                                     org_id.alias("resource_id"), none.alias("address_line"),
+                                     _sparse(organization).alias("resource_json")))
+            .unionByName(locs.select(F.lit("Location").alias("resource_type"), F.col("address_key").alias("match_key"),
+                                     loc_id.alias("resource_id"), "address_line",
+                                     _sparse(location).alias("resource_json"))))
+
+
+def directory_new_resources_job(spark, folder: str) -> DataFrame:
+    """Resources to create for the folder's directory drop."""
+    return directory_new_resources(*_tables(spark, folder))

@@ -261,3 +261,46 @@ def patient_resource_export_job(spark, folder: str) -> DataFrame:
 def patient_duplicate_clusters_job(spark, folder: str) -> DataFrame:
     """Clusters of source patients in the folder's patient feed."""
     return patient_duplicate_clusters(patient_load_job(spark, folder))
+
+
+def patient_member_rows(patients: DataFrame, org_id: int, affiliate_id: int, lob_id: int,
+                        load_date: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The member-detail and member rows of loaded patients.
+
+    Both come from the built Patient resource: the first name entry's first
+    given name and family name, the last phone and the last e-mail among the
+    contact points, the birth date, and the patient's resource id; the
+    tenant ids and the load date (today unless given) are stamped on every
+    row.
+    """
+    load_date = load_date if load_date is not None else F.current_date()
+    doc = patient_resource(patients)
+    name = F.try_element_at(doc["name"], F.lit(1))
+
+    def last_contact(system: str) -> Column:
+        return F.try_element_at(F.filter(doc["telecom"], lambda t: t["system"] == system), F.lit(-1))["value"]
+
+    base = patients.select(
+        F.col("resource_id").alias("patient_id"),
+        F.try_element_at(name["given"], F.lit(1)).alias("first_name"), name["family"].alias("last_name"),
+        last_contact("email").alias("email"), last_contact("phone").alias("phone"),
+        F.col("birth_date"))
+    details = base.select(F.lit(affiliate_id).cast("bigint").alias("affiliate_id"), "first_name", "last_name",
+                          F.col("email").alias("email_id"), "phone", F.col("patient_id").alias("fhir_reference_id"),
+                          "birth_date", load_date.alias("created_at"), load_date.alias("updated_at"))
+    members = base.select("patient_id", "first_name", "last_name", "email", "phone", "birth_date",
+                          F.lit(org_id).cast("bigint").alias("org_id"),
+                          F.lit(affiliate_id).cast("bigint").alias("affiliate_id"),
+                          F.lit(lob_id).cast("bigint").alias("lob_id"),
+                          load_date.alias("created_on"), load_date.alias("updated_on"))
+    return details, members
+
+
+# Tenant ids stamped on member rows loaded from the patient feed.
+DEFAULT_MEMBER_TENANT = {"org_id": 1, "affiliate_id": 1, "lob_id": 1}
+
+
+def patient_member_rows_job(spark, folder: str) -> DataFrame:
+    """Member rows of the folder's loaded patients."""
+    _, members = patient_member_rows(patient_load_job(spark, folder), **DEFAULT_MEMBER_TENANT)
+    return members

@@ -104,3 +104,26 @@ def test_mapping_rules_read_inputs_only(spark):
     out = apply_mapping(df, spec).collect()
     assert [tuple(r) for r in out] == [("a b", "b", "x+y", "b", "fixed"), (None, "c", "z", "b", "fixed")]
     assert apply_mapping(df, spec).columns == ["joined", "first", "whole", "copy_of_p", "p"]
+
+
+def test_new_resources_follow_create_decisions(spark):
+    import json
+    for sf in ("sf0.001", "odd"):
+        folder = scale_dir(sf)
+        feed = spark.read.parquet(f"{folder}/directory_feed.parquet")
+        entries = spark.read.parquet(f"{folder}/directory_entries.parquet")
+        built = directory.directory_new_resources(feed, entries).collect()
+        want = Counter()
+        for kind, fn, key in (("Practitioner", directory.practitioner_directory_sync, "npi"),
+                              ("Organization", directory.organization_directory_sync, "name_key"),
+                              ("Location", directory.location_directory_sync, "address_key")):
+            want[kind] = fn(feed, entries).where(f"action = 'create' and {key} is not null").count()
+        assert Counter(r.resource_type for r in built) == want
+        assert len({r.resource_id for r in built}) == len(built)
+        for r in built:
+            doc = json.loads(r.resource_json)
+            assert doc["resourceType"] == r.resource_type and doc["id"] == r.resource_id
+            if r.resource_type == "Practitioner":
+                assert doc["identifier"][0] == {"system": directory.NPI_SYSTEM, "value": r.match_key, "use": "official"}
+            if r.resource_type == "Location":
+                assert doc["status"] == "active"

@@ -88,3 +88,17 @@ def test_unknown_expectation_is_refused(spark):
     df = spark.createDataFrame([("f", "1")], "file_name string, patient_id string")
     with pytest.raises(ValueError):
         validation_report(df, [("patient_id", "between")])
+
+
+def test_member_rows_come_from_the_patient_resource(spark):
+    from pyspark.sql import functions as F
+    from payerlake.plans import feeds
+    from tests.conftest import scale_dir
+    patients = feeds.patient_load_job(spark, scale_dir("odd"))
+    details, members = feeds.patient_member_rows(patients, 7, 8, 9, F.lit("2024-05-01").cast("date"))
+    want = {r.resource_id: (r.given, r.family, r.email, r.phone, r.birth_date) for r in patients.collect()}
+    got = {r.patient_id: (r.first_name, r.last_name, r.email, r.phone, r.birth_date) for r in members.collect()}
+    assert got == want
+    row = members.first()
+    assert (row.org_id, row.affiliate_id, row.lob_id, str(row.created_on)) == (7, 8, 9, "2024-05-01")
+    assert details.count() == len(want)
