@@ -35,9 +35,12 @@ def trimmed(c: Column | str) -> Column:
 
 
 def blank_to_null(c: Column | str) -> Column:
-    """Null for an empty string, the value otherwise."""
-    c = _col(c)
-    return F.when(c != F.lit(""), c)
+    """Null for an empty string, the value otherwise.
+
+    ``nullif`` lets code generation evaluate ``c`` once, where a
+    ``when(c != '', c)`` evaluates it twice.
+    """
+    return F.nullif(_col(c), F.lit(""))
 
 
 def clean(c: Column | str) -> Column:
