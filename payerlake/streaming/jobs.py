@@ -45,7 +45,7 @@ def allowed_amounts_run(spark: SparkSession, landing: str, layout: str, codes: D
     are archived.
     """
     def handle(paths: list[str], batch_id: int) -> None:
-        claims = read_with_layout(spark, paths, layout, keep=CLAIM_COLUMNS)
+        claims = read_with_layout(spark, paths, layout, keep=CLAIM_COLUMNS, line_numbers=False)
         write_batch(allowed_amounts(claims, codes), f"{root}/out", batch_id)
 
     process_new_files(spark, landing, handle, f"{root}/checkpoint", max_files=max_files,
