@@ -97,6 +97,18 @@ def eligibility_members(segments: DataFrame, org_id: int = DEFAULT_ORG_ID,
         F.lit(0).cast("decimal(18,2)").alias("deductible_value"))
 
 
+def organization_id(orgs: DataFrame, name: str, name_col: str = "organization_name",
+                    id_col: str = "id") -> int:
+    """Id of the named organisation (lowest if several); the one value is read to the driver.
+
+    Member rows carry it as a literal, so no join is needed to stamp it.
+    """
+    row = orgs.where(F.col(name_col) == name).agg(F.min(id_col).alias("id")).first()
+    if row is None or row["id"] is None:
+        raise ValueError(f"no organisation named {name!r}")
+    return int(row["id"])
+
+
 def member_network(additional_info: F.Column) -> F.Column:
     """The ``network`` value of a member's JSON ``additional_info``; null if absent or not JSON."""
     return F.get_json_object(additional_info, "$.network")

@@ -45,3 +45,15 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a table (member detail tables grow by load)."""
     df.write.mode("append").parquet(path)
+
+
+def write_bulk_lines(df: DataFrame, path: str, max_records: int = 500,
+                     action: str = "action_json", document: str = "document_json") -> None:
+    """Write search-index bulk-load files: each row's action line followed by its document line.
+
+    ``max_records`` rows (twice as many lines) go to one file at most, so a
+    loader can send each file as one bulk request.
+    """
+    from pyspark.sql import functions as F
+    lines = df.select(F.concat_ws("\n", F.col(action), F.col(document)).alias("value"))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", max_records).text(path)

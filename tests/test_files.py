@@ -89,3 +89,30 @@ def test_zipped_members(spark, folder):
     empty = tempfile.mkdtemp(prefix="payerlake-files-")
     with pytest.raises(FileNotFoundError):
         files.read_zipped_delimited(spark, empty, ["a"])
+
+
+def test_latest_file_and_segments(spark, folder):
+    _write(f"{folder}/834_20240101.txt", "ISA*00~\n\nST*834*0001~\nSE*2*0001~\n")
+    _write(f"{folder}/834_20240301.txt", "ST*834*0002~\n")
+    assert files.latest_file(spark, folder).endswith("834_20240301.txt")
+    rows = sorted((r.file_name, r.line_no, r.segment) for r in files.read_segments(spark, folder).collect())
+    assert rows == [("834_20240101.txt", 1, "ISA*00~"), ("834_20240101.txt", 3, "ST*834*0001~"),
+                    ("834_20240101.txt", 4, "SE*2*0001~"), ("834_20240301.txt", 1, "ST*834*0002~")]
+
+
+def test_bulk_lines_and_org_id(spark, folder):
+    import glob as globmod
+
+    from payerlake.plans.eligibility import organization_id
+    from payerlake.sinks.tables import write_bulk_lines
+    df = spark.createDataFrame([(f'{{"index":{{}}}}', f'{{"n":{i}}}') for i in range(5)],
+                               "action_json string, document_json string").coalesce(1)
+    write_bulk_lines(df, f"{folder}/bulk", max_records=2)
+    parts = sorted(globmod.glob(f"{folder}/bulk/part-*"))
+    assert len(parts) == 3
+    lines = [line.rstrip("\n") for p in parts for line in open(p)]
+    assert lines[0] == '{"index":{}}' and len(lines) == 10
+    orgs = spark.createDataFrame([(11, "Acme"), (12, "Other"), (10, "Acme")], "id long, organization_name string")
+    assert organization_id(orgs, "Acme") == 10
+    with pytest.raises(ValueError):
+        organization_id(orgs, "Missing")
