@@ -41,3 +41,45 @@ def running_last_position(df: DataFrame, keys: Sequence[str], pos: str,
     result = joined.withColumns({n: F.greatest(f"_r_{n}", f"_c_{n}") for n in marks})
     helper = [blk] + [f"_{p}_{n}" for n in marks for p in ("m", "r", "c")]
     return result.drop(*helper)
+
+
+def gapless_reach(df: DataFrame, keys: Sequence[str], pos: str, start: str,
+                  block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per key, the greatest position p such that every position ``start + 1 .. p`` is present.
+
+    ``start`` is a per-key column (the positions already settled); the result
+    is ``start`` itself when ``start + 1`` is missing.  Positions must be
+    unique within ``keys``.  Counted per block of positions: a window over
+    the (few) block rows finds the first block that is missing or has a gap,
+    and only that block is ranked row by row, so no task holds more than one
+    block of a key's rows.  Returns ``keys`` and ``reach`` for the keys that
+    have rows after ``start``.
+    """
+    rows = df.where(F.col(pos) > F.col(start)).withColumn("_blk", F.floor(F.col(pos) / F.lit(block)))
+    blocks = rows.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min(start).alias("_start"))
+    lo = F.greatest(F.col("_start") + 1, F.col("_blk") * block)
+    first_blk = F.floor((F.col("_start") + 1) / F.lit(block))
+    order = Window.partitionBy(*keys).orderBy("_blk")
+    blocks = blocks.withColumns({
+        "_full": F.col("_n") == (F.col("_blk") + 1) * block - lo,
+        "_expected": first_blk + F.row_number().over(order) - 1,
+    }).withColumn("_in_run", F.col("_blk") == F.col("_expected"))
+    bad = ~(F.col("_in_run") & F.col("_full"))
+    per_key = blocks.groupBy(*keys).agg(
+        F.min("_start").alias("_start"),
+        F.max("_blk").alias("_last"),
+        F.min_by(F.struct("_in_run", "_expected", "_blk"), F.when(bad, F.col("_blk"))).alias("_break"),
+        F.max(bad.cast("int")).alias("_has_break"))
+    gap_block = per_key.where((F.col("_has_break") == 1) & F.col("_break._in_run")).select(
+        *keys, F.col("_break._blk").alias("_blk"))
+    inside = rows.join(gap_block, [*keys, "_blk"])
+    within = Window.partitionBy(*keys, "_blk").orderBy(pos)
+    lo_row = F.greatest(F.col(start) + 1, F.col("_blk") * block)
+    inside = inside.withColumn("_ok", F.col(pos) - lo_row + 1 == F.row_number().over(within))
+    partial = inside.groupBy(*keys).agg(F.max(F.when(F.col("_ok"), F.col(pos))).alias("_partial"))
+    joined = per_key.join(partial, list(keys), "left")
+    before = F.greatest(F.col("_start"), F.col("_break._expected") * block - 1)
+    reach = (F.when(F.col("_has_break") == 0, (F.col("_last") + 1) * block - 1)
+             .when(F.col("_break._in_run"), F.coalesce("_partial", before))
+             .otherwise(before))
+    return joined.select(*keys, reach.cast("bigint").alias("reach"))

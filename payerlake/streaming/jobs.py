@@ -13,13 +13,13 @@ needed) and ``archive`` (processed source files, where archived).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.text import trimmed
-from payerlake.operators.ordered import running_last_position
+from payerlake.operators.ordered import gapless_reach, running_last_position
 from payerlake.plans.claims import CLAIM_COLUMNS, allowed_amounts
 from payerlake.plans.directory import (PRACTITIONER_FIELDS, clean_feed, match_summary,
                                        practitioner_decisions, practitioner_keys, DEFAULT_PARTNER)
@@ -110,7 +110,9 @@ SEGMENT_SCHEMA = "file_name string, line_no bigint, segment string"
 FRONTIER_SCHEMA = "file_name string, frontier bigint"
 
 
-def settle_segments(lines: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def settle_segments(lines: DataFrame, frontier: DataFrame,
+                    materialize: Callable[[DataFrame], DataFrame] | None = None
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fold the segment lines seen so far into complete transaction sets.
 
     ``frontier`` holds, per file, the line up to which every line has
@@ -121,39 +123,43 @@ def settle_segments(lines: DataFrame, frontier: DataFrame) -> tuple[DataFrame, D
     of emitted sets are dropped.  Kept as pending are the lines of the set
     still open at the frontier and the lines beyond a gap.
 
-    Returns (lines of the completed sets, pending lines, new frontier).  The
-    windows run per file over pending lines only, which stay few when lines
-    arrive roughly in order.
+    Returns (lines of the completed sets, pending lines, new frontier), all
+    three read from one classification of the lines, which ``materialize``
+    (for example ``DataFrame.checkpoint``) computes once.  The
+    frontier advance and the set anchoring work in bounded blocks of line
+    positions, and the per-file steps are aggregates, so a very large file
+    arriving in one batch is still spread over many tasks.
     """
     sid = F.split(F.regexp_replace(trimmed("segment"), "~$", ""), r"\*", -1)[0]
     marked = (lines.join(frontier, "file_name", "left")
               .withColumn("frontier", F.coalesce("frontier", F.lit(0)).cast("bigint"))
               .withColumn("_sid", sid))
-    after = Window.partitionBy("file_name").orderBy("line_no")
-    rank = F.sum(F.when(F.col("line_no") > F.col("frontier"), 1).otherwise(0)).over(
-        after.rowsBetween(Window.unboundedPreceding, 0))
-    marked = marked.withColumn(
-        "_gapless", (F.col("line_no") <= F.col("frontier"))
-        | (F.col("line_no") - F.col("frontier") == rank))
-    reach = Window.partitionBy("file_name")
-    marked = marked.withColumn(
-        "_new_frontier", F.greatest(F.col("frontier"),
-                                    F.max(F.when(F.col("_gapless"), F.col("line_no"))).over(reach)))
+    reach = gapless_reach(marked, ["file_name"], "line_no", "frontier")
+    marked = (marked.join(reach, "file_name", "left")
+              .withColumn("_new_frontier", F.greatest("frontier", F.coalesce("reach", "frontier"))))
     known = marked.where(F.col("line_no") <= F.col("_new_frontier"))
     beyond = marked.where(F.col("line_no") > F.col("_new_frontier"))
     anchored = running_last_position(known, ["file_name"], "line_no", {"_st": F.col("_sid") == "ST"})
     per_set = anchored.where(F.col("_st").isNotNull()).groupBy("file_name", "_st").agg(
         F.min(F.when(F.col("_sid") == "SE", F.col("line_no"))).alias("_se"))
-    per_set = per_set.withColumn("_last", F.col("_st") == F.max("_st").over(reach))
-    sets = anchored.join(per_set, ["file_name", "_st"], "left")
-    emitted = sets.where(F.col("_se").isNotNull() & (F.col("line_no") <= F.col("_se")))
-    still_open = sets.where(F.col("_st").isNotNull() & F.col("_se").isNull() & F.col("_last"))
-    pending = still_open.select("file_name", "line_no", "segment").unionByName(
-        beyond.select("file_name", "line_no", "segment"))
-    new_frontier = (marked.groupBy("file_name").agg(F.max("_new_frontier").alias("frontier"))
+    last_set = per_set.groupBy("file_name").agg(F.max("_st").alias("_last_st"))
+    per_set = per_set.join(last_set, "file_name").withColumn("_last", F.col("_st") == F.col("_last_st"))
+    sets = anchored.join(per_set.drop("_last_st"), ["file_name", "_st"], "left")
+    fate = (F.when(F.col("_se").isNotNull() & (F.col("line_no") <= F.col("_se")), F.lit("emit"))
+            .when(F.col("_st").isNotNull() & F.col("_se").isNull() & F.col("_last"), F.lit("pending"))
+            .otherwise(F.lit("drop")))
+    classified = (sets.select("file_name", "line_no", "segment", "_new_frontier", fate.alias("_fate"))
+                  .unionByName(beyond.select("file_name", "line_no", "segment", "_new_frontier",
+                                             F.lit("pending").alias("_fate"))))
+    if materialize is not None:
+        classified = materialize(classified)
+    columns = ["file_name", "line_no", "segment"]
+    emitted = classified.where(F.col("_fate") == "emit").select(*columns)
+    pending = classified.where(F.col("_fate") == "pending").select(*columns)
+    new_frontier = (classified.groupBy("file_name").agg(F.max("_new_frontier").alias("frontier"))
                     .unionByName(frontier).groupBy("file_name")
                     .agg(F.max("frontier").cast("bigint").alias("frontier")))
-    return emitted.select("file_name", "line_no", "segment"), pending, new_frontier
+    return emitted, pending, new_frontier
 
 
 def eligibility_run(spark: SparkSession, landing: str, root: str, org_id: int = DEFAULT_ORG_ID,
@@ -171,7 +177,8 @@ def eligibility_run(spark: SparkSession, landing: str, root: str, org_id: int =
         frontier = read_state(spark, f"{state}/frontier", batch_id - 1, FRONTIER_SCHEMA)
         lines = batch.select("file_name", "line_no", "segment").unionByName(seen)
         lines = lines.dropDuplicates(["file_name", "line_no"])
-        emitted, pending, new_frontier = settle_segments(lines, frontier)
+        emitted, pending, new_frontier = settle_segments(lines, frontier,
+                                                         materialize=lambda df: df.checkpoint())
         write_batch(eligibility_members(emitted, org_id, network_codes), f"{root}/out", batch_id)
         write_batch(new_frontier, f"{state}/frontier", batch_id)
         write_batch(pending, f"{state}/lines", batch_id)

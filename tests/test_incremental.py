@@ -48,3 +48,22 @@ def test_any_arrival_order_matches_batch(spark):
         # nothing of a finished file lingers except the open set at its end
         left = {(r.file_name, r.line_no) for r in pending.collect()}
         assert left == {("b.x12", 5), ("b.x12", 6)}
+
+
+def test_gapless_reach_matches_brute_force(spark):
+    from payerlake.operators.ordered import gapless_reach
+    rng = random.Random(7)
+    rows, want = [], {}
+    for f, start in (("a", 0), ("b", 5), ("c", 3), ("d", 0)):
+        present = set(range(start + 1, start + 40))
+        present -= set(rng.sample(sorted(present), 4 if f != "d" else 0))
+        present |= set(rng.sample(range(1, start + 1), min(start, 2)))  # settled lines still pending
+        rows += [(f, p, start) for p in present]
+        p = start
+        while p + 1 in present:
+            p += 1
+        want[f] = p
+    df = spark.createDataFrame(rows, "f string, p bigint, s bigint")
+    for block in (1, 3, 8, 1000):
+        got = {r.f: r.reach for r in gapless_reach(df, ["f"], "p", "s", block=block).collect()}
+        assert got == want, block
