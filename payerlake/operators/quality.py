@@ -77,5 +77,10 @@ def validation_gate(report: DataFrame) -> DataFrame:
 
 
 def route_rows(df: DataFrame, gate: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """The feed rows with their file's route attached (one small broadcast join)."""
-    return df.join(F.broadcast(gate.select(F.col("file_name").alias(file_col), "route")), file_col)
+    """The feed rows with their file's route attached.
+
+    The gate has one row per file; it is broadcast when its row count is
+    within the lookup bound (checked), and joined by shuffle otherwise.
+    """
+    from payerlake.operators.lookup import bounded_broadcast
+    return df.join(bounded_broadcast(gate.select(F.col("file_name").alias(file_col), "route")), file_col)
