@@ -10,8 +10,6 @@ the load.  Every input line gets exactly one outcome.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
