@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.functions.text import trimmed
+from payerlake.operators.lookup import bounded_broadcast
 from payerlake.operators.ordered import gapless_reach, running_last_position
 from payerlake.plans.claims import CLAIM_COLUMNS, allowed_amounts
 from payerlake.plans.directory import (PRACTITIONER_FIELDS, clean_feed, match_summary,
@@ -89,10 +90,14 @@ def negotiated_rates_run(spark: SparkSession, landing: str, item_schema, refs: D
     """Rate documents of the rate-file items landed since the last run.
 
     Provider references and the allow-list are static side tables; each
-    batch of items is resolved against its own file's references.
+    batch of items is resolved against the references of its own files
+    only, so a batch does not aggregate the whole reference table.
     """
     def handle(items: DataFrame, batch_id: int) -> None:
-        write_batch(negotiated_rates(items, refs, codes), f"{root}/out", batch_id)
+        # only the references of the files this batch touches take part in the resolution
+        files = bounded_broadcast(items.select("file_name").distinct())
+        batch_refs = refs.join(files, "file_name", "left_semi")
+        write_batch(negotiated_rates(items, batch_refs, codes), f"{root}/out", batch_id)
 
     process_new_rows(spark, landing, item_schema, handle, f"{root}/checkpoint", max_files=max_files)
 
