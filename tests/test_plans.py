@@ -64,3 +64,13 @@ def test_processed_and_unprocessed_rows_make_the_input(spark):
     split = feeds.feed_outcome_split_job(spark, folder)
     feed = spark.read.parquet(f"{folder}/observation_feed.parquet")
     assert split.count() == feed.count()
+
+
+def test_second_deductible_update_changes_nothing(spark):
+    folder = scale_dir("odd")
+    members = spark.read.parquet(f"{folder}/members.parquet")
+    balances = accumulators.remaining_deductibles(spark.read.parquet(f"{folder}/accumulators.parquet"))
+    once = accumulators.deductible_update(members, balances)
+    twice = accumulators.deductible_update(once, balances)
+    assert spark_rows(twice, once.columns) == spark_rows(once, once.columns)
+    assert once.count() == members.count()
