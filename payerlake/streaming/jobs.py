@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.functions.text import trimmed
-from payerlake.operators.lookup import bounded_broadcast
+from payerlake.operators.lookup import bounded_broadcast, listed_codes
 from payerlake.operators.ordered import gapless_reach, running_last_position
 from payerlake.plans.claims import CLAIM_COLUMNS, allowed_amounts
 from payerlake.plans.directory import (PRACTITIONER_FIELDS, clean_feed, match_summary,
@@ -27,7 +27,7 @@ from payerlake.plans.directory import (PRACTITIONER_FIELDS, clean_feed, match_su
 from payerlake.plans.eligibility import DEFAULT_ORG_ID, eligibility_members
 from payerlake.plans.feeds import DEFAULT_TENANT, PATIENT_FEED_COLUMNS, patient_load
 from payerlake.plans.rates import negotiated_rates
-from payerlake.sources.files import read_csv_folder, read_with_layout
+from payerlake.sources.files import LATIN_1, read_csv_folder, read_delimited, read_layout
 from payerlake.streaming.incremental import (BATCH, latest_per_key, process_new_files,
                                              process_new_rows, read_batches, read_state, write_batch)
 
@@ -45,9 +45,16 @@ def allowed_amounts_run(spark: SparkSession, landing: str, layout: str, codes: D
     Each extract keeps its own as-of date from its name; processed extracts
     are archived.
     """
+    # the layout and the allow-list are read once per run, not once per batch
+    columns = read_layout(spark, layout)
+    listed_path = f"{root}/allow-list"
+    listed_codes(codes).write.mode("overwrite").parquet(listed_path)
+    listed = spark.read.parquet(listed_path)
+
     def handle(paths: list[str], batch_id: int) -> None:
-        claims = read_with_layout(spark, paths, layout, keep=CLAIM_COLUMNS, line_numbers=False)
-        write_batch(allowed_amounts(claims, codes), f"{root}/out", batch_id)
+        claims = read_delimited(spark, paths, columns, sep="|", encoding=LATIN_1, quoted=False,
+                                keep=CLAIM_COLUMNS, line_numbers=False)
+        write_batch(allowed_amounts(claims, listed), f"{root}/out", batch_id)
 
     process_new_files(spark, landing, handle, f"{root}/checkpoint", max_files=max_files,
                       archive_dir=f"{root}/archive")
