@@ -13,6 +13,7 @@ needed) and ``archive`` (processed source files, where archived).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,8 @@ def allowed_amounts_run(spark: SparkSession, landing: str, layout: str, codes: D
     """
     # the layout and the allow-list are read once per run, not once per batch
     columns = read_layout(spark, layout)
-    listed_path = f"{root}/allow-list"
-    listed_codes(codes).write.mode("overwrite").parquet(listed_path)
+    listed_path = f"{root}/allow-list/run={uuid.uuid4().hex}"
+    listed_codes(codes).write.mode("errorifexists").parquet(listed_path)
     listed = spark.read.parquet(listed_path)
 
     def handle(paths: list[str], batch_id: int) -> None:
@@ -213,10 +214,10 @@ def directory_run(spark: SparkSession, landing: str, feed_schema, entries: DataF
     The first row per NPI in (file_name, line_no) order is kept by a
     streaming aggregation, so a drop that arrives late with an earlier name
     or line still wins.  The existing-practitioner summary is computed once
-    per run and written under ``root``.
+    per run and written to a new folder under ``root``.
     """
-    summary_path = f"{root}/summary"
-    match_summary(practitioner_keys(entries, partner)).write.mode("overwrite").parquet(summary_path)
+    summary_path = f"{root}/summary/run={uuid.uuid4().hex}"
+    match_summary(practitioner_keys(entries, partner)).write.mode("errorifexists").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     rows = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", max_files)
             .parquet(landing))
