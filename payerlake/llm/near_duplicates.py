@@ -7,10 +7,11 @@ when they have the same shingles in the same sequence, as copies with few
 edits do.  Texts that share a sketch are candidates.
 
 Equal texts are one node from the start.  Within a group of texts with the
-same sketch no pairs are formed: every member is compared with a leader, the
-member that shares most sketches with others and so resembles most of them.
-What stays apart is compared with the next leader, until a whole round finds
-no new link.  Texts are linked when the longest common subsequence of their
+same sketch not all pairs are formed: every member is compared with a leader,
+the member that shares most sketches with others and so resembles most of
+them.  Members that stay apart from their leader are held against all others
+of the group in blocks, by their sketches, and compared with the most alike of
+every block.  Texts are linked when the longest common subsequence of their
 shingles is at least 0.8 of all their shingles; it is looked for in the band
 of positions that this similarity leaves possible.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +37,9 @@ SIMILARITY = 0.8
 SKETCHES = 24
 PICKED = 5  # shingles in a sketch: texts of similarity 0.8 share at least one of the sketches in 99.99 % of cases
 
+BLOCK = 256  # texts held against each other at once
+ALIKE = 3  # texts of a block that are compared in full
+
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES + SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
@@ -147,21 +152,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                     .select("doc_id", _text_node(F.col("text")).alias("node"), sketch("text").alias("s"))
                     .select("doc_id", "node", "s.*"), "sketches")
     members = _shared_sketches(texts)
-    links = None
-    labels = None
-    while True:
-        if labels is not None:
-            members = written(_still_apart(members, labels), "members")
-        found = written(_leader_links(members, texts), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(
-            links.select("node", F.col("leader").alias("attr"))
-            .unionByName(links.select(F.col("leader").alias("node"), F.col("leader").alias("attr")).distinct()))
+    leaders = written(members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "size")).alias("leader")), "leaders")
+    led = members.join(leaders, "sketch").select("node", "size", F.col("leader.node").alias("other"),
+                                                 F.col("leader.size").alias("other_size"))
+    links = written(_verified(led, texts), "links")
+    near = written(_alike_in_blocks(members, leaders, _labels(links), texts), "alike")
+    labels = _labels(links.unionByName(_verified(near, texts)))
     rows = texts.select("doc_id", "node")
-    if labels is not None:
-        rows = rows.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
+    rows = written(rows.join(labels, "node", "left")
+                   .select("doc_id", F.coalesce("component", "node").alias("node")), "labelled")
     classes = rows.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return rows.join(classes, "node").select("doc_id", "class_id", "class_size")
 
@@ -179,30 +178,65 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     return written(shared.drop("count").join(weights, "node"), "members")
 
 
-def _leader_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links between members and the leaders of their groups."""
-    leaders = written(members.groupBy("sketch").agg(
-        F.max(F.struct("weight", "node", "size")).alias("first")), "leaders")
-    least, most = F.least("size", "first.size"), F.greatest("size", "first.size")
-    pairs = written(members.join(leaders, "sketch")
-                    .where((F.col("node") != F.col("first.node")) & (least >= SIMILARITY * most))
-                    .select("node", F.col("first.node").alias("leader")).distinct(), "pairs")
-    asked = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The different pairs (``node``, ``other``) whose shingles align."""
+    least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
+    pairs = written(pairs.where((F.col("node") != F.col("other")) & (least >= SIMILARITY * most))
+                    .select("node", "other").distinct(), "pairs")
+    asked = pairs.select("node").unionByName(pairs.select(F.col("other").alias("node"))).distinct()
     found = written(texts.select("node", "shingles").join(asked, "node", "left_semi")
                     .groupBy("node").agg(F.first("shingles").alias("shingles")), "asked")
     similar = F.pandas_udf(_similar_batch, "boolean")
     return (pairs.join(found, "node")
-            .join(found.select(F.col("node").alias("leader"), F.col("shingles").alias("other")), "leader")
-            .where(similar("shingles", "other")).select("node", "leader"))
-
-
-def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Groups whose members are not all linked yet, without the leader they were compared with."""
-    own = members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    state = own.groupBy("sketch").agg(F.max(F.struct("weight", "node", "size"))["node"].alias("leader"),
-                                      F.min("component").alias("low"), F.max("component").alias("high"))
-    return (own.join(state.where(F.col("low") != F.col("high")), "sketch")
-            .where(F.col("node") != F.col("leader")).drop("leader", "low", "high"))
+            .join(found.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+            .where(similar("shingles", "other_shingles")).select("node", "other"))
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """``component`` of every linked ``node``."""
+    ends = links.select("node", F.col("other").alias("attr"))
+    return connected_components(ends.unionByName(ends.select(F.col("attr").alias("node"), "attr").distinct()))
+
+
+def _alike_in_blocks(members: DataFrame, leaders: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """For texts still apart from their group's leader, the most alike texts of each block of the group."""
+    own = written(members.select("sketch", "node", "size").join(labels, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")), "own")
+    led = leaders.select("sketch", F.col("leader.node").alias("node")).join(own, ["sketch", "node"])
+    apart = (own.join(led.select("sketch", F.col("node").alias("leader"), F.col("component").alias("main")), "sketch")
+             .where(F.col("node") != F.col("leader"))
+             .withColumn("apart", F.col("component") != F.col("main")))
+    open_groups = (apart.groupBy("sketch").agg(F.count(F.lit(1)).alias("count"), F.count_if("apart").alias("open"))
+                   .where("open > 0 and count > 1"))
+    held = written(apart.join(open_groups, "sketch").select("sketch", "node", "size", "component", "apart", "count"), "apart")
+    known = texts.join(held.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("sketches").alias("sketches"))
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    row = F.struct("node", "size", "component", "sketches")
+    placed = written(held.join(known, "node").withColumn("blocks", blocks)
+                     .withColumn("block", F.pmod(F.xxhash64("node"), blocks)), "placed")
+    gathered = lambda rows, name: written(rows.groupBy("sketch", "block", "blocks").agg(F.collect_list(row).alias(name)), name)
+    asking = gathered(placed.where("apart"), "asking").drop("blocks").withColumnRenamed("block", "asking_block")
+    # Every block of the group meets every block of texts that are apart.
+    others = gathered(placed, "others")
+    return (asking.join(others, "sketch").repartition("sketch", "asking_block", "block")
+            .mapInPandas(_most_alike, "node binary, size int, other binary, other_size int"))
+
+
+def _most_alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ``ALIKE`` texts of a block that share most sketches with each asking text of another component."""
+    for batch in batches:
+        out = []
+        for asking, others in zip(batch["asking"], batch["others"]):
+            sketch = np.array([list(one["sketches"]) for one in others])
+            component = np.array([bytes(one["component"]).hex() for one in others])
+            for one in asking:
+                shared = (sketch == np.asarray(one["sketches"])).sum(axis=1)
+                shared[component == bytes(one["component"]).hex()] = 0
+                for at in np.argsort(-shared, kind="stable")[:ALIKE]:
+                    if shared[at]:
+                        out.append((one["node"], one["size"], others[at]["node"], others[at]["size"]))
+        yield pd.DataFrame(out, columns=["node", "size", "other", "other_size"])
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
