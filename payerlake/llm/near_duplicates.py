@@ -155,9 +155,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     leaders = written(members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "size")).alias("leader")), "leaders")
     led = members.join(leaders, "sketch").select("node", "size", F.col("leader.node").alias("other"),
                                                  F.col("leader.size").alias("other_size"))
-    links = written(_verified(led, texts), "links")
-    near = written(_alike_in_blocks(members, leaders, _labels(links), texts), "alike")
-    labels = _labels(links.unionByName(_verified(near, texts)))
+    # Only texts that share a sketch are compared.  The join is the same at every size.
+    shared = members.select("node").distinct().hint("merge")
+    texts_shared = written(texts.join(shared, "node", "left_semi").dropDuplicates(["node"]), "compared")
+    links = written(_verified(led, texts_shared), "links")
+    near = written(_alike_in_blocks(members, leaders, _labels(links), texts_shared), "alike")
+    labels = _labels(links.unionByName(_verified(near, texts_shared)))
     rows = texts.select("doc_id", "node")
     rows = written(rows.join(labels, "node", "left")
                    .select("doc_id", F.coalesce("component", "node").alias("node")), "labelled")
@@ -183,9 +186,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
     pairs = written(pairs.where((F.col("node") != F.col("other")) & (least >= SIMILARITY * most))
                     .select("node", "other").distinct(), "pairs")
-    asked = pairs.select("node").unionByName(pairs.select(F.col("other").alias("node"))).distinct()
-    found = written(texts.select("node", "shingles").join(asked, "node", "left_semi")
-                    .groupBy("node").agg(F.first("shingles").alias("shingles")), "asked")
+    found = texts.select("node", "shingles")
     similar = F.pandas_udf(_similar_batch, "boolean")
     return (pairs.join(found, "node")
             .join(found.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles")), "other")
@@ -209,8 +210,7 @@ def _alike_in_blocks(members: DataFrame, leaders: DataFrame, labels: DataFrame,
     open_groups = (apart.groupBy("sketch").agg(F.count(F.lit(1)).alias("count"), F.count_if("apart").alias("open"))
                    .where("open > 0 and count > 1"))
     held = written(apart.join(open_groups, "sketch").select("sketch", "node", "size", "component", "apart", "count"), "apart")
-    known = texts.join(held.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("sketches").alias("sketches"))
+    known = texts.select("node", "sketches")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     row = F.struct("node", "size", "component", "sketches")
     placed = written(held.join(known, "node").withColumn("blocks", blocks)
