@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payerlake.llm import quality_rules
+from payerlake.llm import decontamination, near_duplicates, pieces, pseudonyms, quality_rules
 from payerlake.llm.work import written
 from payerlake.sources.tables import read_table
 
@@ -18,8 +18,32 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_good(docs)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_duplicates(docs)
+
+
+def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that hold items of the table ``benchmark``."""
+    return decontamination.drop_leaking(docs, read_table(spark, folder, "benchmark"))
+
+
+def without_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal numbers, dates and addresses by pseudonyms."""
+    return pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
+
+
+def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Encode each document in two sampled segmentations."""
+    return pieces.encode_samples(docs, pieces.default_model())
+
+
 STAGES = [
     ("quality rules", good_texts),
+    ("near duplicates", one_of_each),
+    ("benchmark decontamination", without_test_items),
+    ("personal values", without_personal_values),
+    ("sampled pieces", as_pieces),
 ]
 
 
