@@ -196,7 +196,7 @@ def location_phone_merge(feed: DataFrame, entries: DataFrame, partner: str = DEF
     targets = (locs.groupBy("key").agg(F.min("entry_id").alias("entry_id"))
                .join(entries.select("entry_id", F.col("phones").alias("existing")), "entry_id"))
     joined = kept.join(targets, kept["address_key"] == targets["key"])
-    new = joined.where(~F.array_contains(F.col("existing"), F.col("phone")))
+    new = joined.where(~F.coalesce(F.array_contains("existing", F.col("phone")), F.lit(False)))
     grouped = new.groupBy("entry_id").agg(
         F.first("existing").alias("existing"),
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "phone"))), lambda x: x["phone"]).alias("added"))

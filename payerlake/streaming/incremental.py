@@ -82,7 +82,7 @@ def _run(query: StreamingQuery) -> None:
 
 def process_new_files(spark: SparkSession, source: str, handle: Callable[[list[str], int], None],
                       checkpoint: str, glob: str | None = None, max_files: int = 1,
-                      archive_dir: str | None = None, max_file_age: str = "3650d") -> None:
+                      archive_dir: str | None = None, max_file_age: str = "100000d") -> None:
     """Hand every file landed under ``source`` since the last run to ``handle(paths, batch_id)``.
 
     The stream lists files only (no content is read); each micro-batch takes
@@ -118,7 +118,8 @@ def process_new_rows(spark: SparkSession, source: str, schema: StructType,
                      archive_dir: str | None = None) -> None:
     """Hand the rows of files landed under ``source`` to ``handle(rows, batch_id)``, batch by batch."""
     reader = (spark.readStream.schema(schema).format(fmt)
-              .option("maxFilesPerTrigger", max_files))
+              .option("maxFilesPerTrigger", max_files)
+              .option("maxFileAge", "100000d"))  # files that land late with old timestamps are taken too
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     query = (reader.load(source).writeStream.foreachBatch(handle)

@@ -219,7 +219,7 @@ def directory_run(spark: SparkSession, landing: str, feed_schema, entries: DataF
     summary_path = f"{root}/summary/run={uuid.uuid4().hex}"
     match_summary(practitioner_keys(entries, partner)).write.mode("errorifexists").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
-    rows = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", max_files)
+    rows = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", "100000d")
             .parquet(landing))
     df = clean_feed(rows).withColumn("npi", F.col("prov_npi"))
     first = df.groupBy("npi").agg(
