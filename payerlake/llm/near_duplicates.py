@@ -153,14 +153,24 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                     .select("doc_id", "node", "s.*"), "sketches")
     members = _shared_sketches(texts)
     leaders = written(members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "size")).alias("leader")), "leaders")
-    led = members.join(leaders, "sketch").select("node", "size", F.col("leader.node").alias("other"),
-                                                 F.col("leader.size").alias("other_size"))
+    led = written(_comparable(members.join(leaders, "sketch").select(
+        "node", "size", F.col("leader.node").alias("other"), F.col("leader.size").alias("other_size")))
+        .groupBy("node", "other").agg(F.count(F.lit(1)).alias("common")), "led")
+    # A text is compared with one leader first, the one it shares most sketches with.
+    nearest = led.groupBy("node").agg(F.max_by("other", F.struct("common", "other")).alias("nearest"))
+    leading = leaders.select("leader.node").distinct().withColumn("leads", F.lit(True))
+    shared = members.select("node").distinct().join(nearest, "node", "left").join(leading, "node", "left")
     # Only texts that share a sketch are compared.  The join is the same at every size.
-    shared = members.select("node").distinct().hint("merge")
-    texts_shared = written(texts.join(shared, "node", "left_semi").dropDuplicates(["node"]), "compared")
-    links = written(_verified(led, texts_shared), "links")
-    near = written(_alike_in_blocks(members, leaders, _labels(links), texts_shared), "alike")
-    labels = _labels(links.unionByName(_verified(near, texts_shared)))
+    compared = written(texts.drop("doc_id", "size").join(shared.hint("merge"), "node").dropDuplicates(["node"]), "compared")
+    links = written(_aligned(compared.where("nearest is not null").select("node", F.col("nearest").alias("other"), "shingles"),
+                             compared.where("leads")), "links")
+    # The other leaders matter only to texts that are not linked to them yet.
+    labels = written(_labels(links), "labels")
+    rest = _apart(led.join(nearest.withColumnRenamed("nearest", "other"), ["node", "other"], "left_anti"), labels)
+    links = links.unionByName(written(_verified(rest, compared), "more-links"))
+    near = written(_comparable(_alike_in_blocks(members, leaders, _labels(links), compared)).select("node", "other").distinct(),
+                   "alike")
+    labels = _labels(links.unionByName(_verified(near, compared)))
     rows = texts.select("doc_id", "node")
     rows = written(rows.join(labels, "node", "left")
                    .select("doc_id", F.coalesce("component", "node").alias("node")), "labelled")
@@ -181,16 +191,29 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     return written(shared.drop("count").join(weights, "node"), "members")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The different pairs (``node``, ``other``) whose shingles align."""
+def _comparable(pairs: DataFrame) -> DataFrame:
+    """The pairs of different texts whose sizes allow them to be similar."""
     least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
-    pairs = written(pairs.where((F.col("node") != F.col("other")) & (least >= SIMILARITY * most))
-                    .select("node", "other").distinct(), "pairs")
-    found = texts.select("node", "shingles")
+    return pairs.where((F.col("node") != F.col("other")) & (least >= SIMILARITY * most))
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``other``) that ``labels`` does not put in one component."""
+    own, others = labels.withColumnRenamed("component", "own"), labels.select(F.col("node").alias("other"), "component")
+    return (pairs.select("node", "other").join(own, "node", "left").join(others, "other", "left")
+            .where(F.coalesce("own", "node") != F.coalesce("component", "other")).select("node", "other"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``other``) whose shingles align."""
+    return _aligned(pairs.join(texts.select("node", "shingles"), "node"), texts)
+
+
+def _aligned(asked: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of ``asked``, which hold the shingles of ``node``, that align with those of ``other``."""
+    others = texts.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
     similar = F.pandas_udf(_similar_batch, "boolean")
-    return (pairs.join(found, "node")
-            .join(found.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-            .where(similar("shingles", "other_shingles")).select("node", "other"))
+    return asked.join(others, "other").where(similar("shingles", "other_shingles")).select("node", "other")
 
 
 def _labels(links: DataFrame) -> DataFrame:
