@@ -101,6 +101,16 @@ def deductible_update(members: DataFrame, remaining: DataFrame) -> DataFrame:
         .otherwise(members["deductible_value"]).cast("decimal(18,2)").alias("deductible_value"))
 
 
+def refreshed_members(members: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Freshly loaded member rows with the remaining deductible of their subscriber, 0 without a balance."""
+    winners = winning_balances(remaining)
+    joined = members.drop("deductible_value").join(
+        winners, trimmed("subscriber_id") == winners["subscriber_key"], "left")
+    return joined.select(
+        "file_name", "st_line_no", "subscriber_id", "org_id", "additional_info",
+        F.coalesce("remaining_deductible", F.lit(0)).cast("decimal(18,2)").alias("deductible_value"))
+
+
 def unmatched_balances(members: DataFrame, remaining: DataFrame) -> DataFrame:
     """Subscriber keys with a balance but no member; the update never inserts them."""
     known = members.select(trimmed("subscriber_id").alias("subscriber_key")).distinct()
@@ -132,3 +142,16 @@ def unmatched_balances_job(spark, folder: str) -> DataFrame:
     """Balances of the folder that match no member."""
     balances, members = _tables(spark, folder)
     return unmatched_balances(members, remaining_deductibles(balances))
+
+
+def member_table_refresh_job(spark, folder: str) -> DataFrame:
+    """The member table built anew from the folder's enrolment files and balances.
+
+    The table is written as a new version; the old one stays in place if the run fails.
+    """
+    from payerlake.plans.eligibility import eligibility_members_job
+    from payerlake.session import work_dir
+    from payerlake.sinks.tables import next_state
+    balances, _ = _tables(spark, folder)
+    members = refreshed_members(eligibility_members_job(spark, folder), remaining_deductibles(balances))
+    return next_state(members, work_dir(spark, "members"))

@@ -18,6 +18,7 @@ every match join is many-to-one.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from payerlake.functions.codes import normalize_org_name
 from payerlake.functions.text import blank_to_null, clean, clean_id, trimmed
 from payerlake.operators.components import clusters
 from payerlake.operators.mapping import MappingRule, apply_mapping
+from payerlake.session import work_dir
+from payerlake.sinks.tables import next_state
 
 DEFAULT_PARTNER = "urn:partner:northwind"
 NPI_SYSTEM = "urn:id:us-npi"
@@ -438,3 +441,59 @@ def directory_new_resources(feed: DataFrame, entries: DataFrame, partner: str =
 def directory_new_resources_job(spark, folder: str) -> DataFrame:
     """Resources to create for the folder's directory drop."""
     return directory_new_resources(*_tables(spark, folder))
+
+
+def directory_next_state(feed: DataFrame, entries: DataFrame, partner: str = DEFAULT_PARTNER) -> DataFrame:
+    """The directory after one drop: entries created, tagged, completed, given phones or deleted.
+
+    All changes to an entry are brought into one row first, so the directory
+    is joined once.  New entries get ids hashed from their type and match
+    key; the same drop applied to the result finds them and creates no
+    practitioner or location again.
+    """
+    syncs = {"Practitioner": (practitioner_directory_sync(feed, entries, partner), "npi"),
+             "Organization": (organization_directory_sync(feed, entries, partner), "name_key"),
+             "Location": (location_directory_sync(feed, entries, partner), "address_key")}
+    tag = F.struct(F.lit(partner).alias("system"), F.lit("partner").alias("value"), F.lit("secondary").alias("use"))
+    changes = [sync.where(F.col("action") == "tag").select(F.col("target_entry_id").alias("entry_id"), F.lit(True).alias("tag"))
+               for sync, _ in syncs.values()]
+    changes += [
+        practitioner_name_backfill(feed, entries, partner).withColumnRenamed("name_given", "new_given"),
+        location_phone_merge(feed, entries, partner).select("entry_id", F.col("phones").alias("new_phones")),
+        surplus_duplicates(feed, entries, partner).where(F.col("action") == "delete")
+        .select("entry_id", F.lit(True).alias("deleted"))]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes).groupBy("entry_id").agg(
+        *[F.max(c).alias(c) for c in ("tag", "new_given", "new_phones", "deleted")], F.lit(True).alias("changed"))
+    kept = entries.join(merged, "entry_id", "left").where(F.col("deleted").isNull()).withColumns({
+        "created": F.lit(False),
+        "identifiers": F.when(F.col("tag"), F.concat("identifiers", F.array(tag))).otherwise(F.col("identifiers")),
+        "name_given": F.coalesce("new_given", "name_given"),
+        "phones": F.coalesce("new_phones", "phones"),
+        "last_updated": F.when(F.col("changed"), F.current_timestamp()).otherwise(F.col("last_updated"))})
+
+    def created(resource_type: str, values: dict[str, str], *first: Column) -> DataFrame:
+        sync, key = syncs[resource_type]
+        phones = F.array_compact(F.array("phone")) if "phone" in sync.columns else F.array().cast("array<string>")
+        return sync.where((F.col("action") == "create") & F.col(key).isNotNull()).select(
+            _directory_id(resource_type, F.col(key)).alias("entry_id"), F.lit(True).alias("created"),
+            F.lit(resource_type).alias("resource_type"), F.array(*first, tag).alias("identifiers"),
+            *[F.col(source).alias(target) for target, source in values.items()],
+            phones.alias("phones"), F.lit(True).alias("active"), F.current_timestamp().alias("last_updated"))
+
+    npi = F.struct(F.lit(NPI_SYSTEM).alias("system"), F.col("npi").alias("value"), F.lit("official").alias("use"))
+    new = [created("Practitioner", {"name": "name_text", "name_family": "name_family", "name_given": "name_given"}, npi),
+           created("Organization", {"name": "name"}),
+           created("Location", {"address_line": "address_line", "address_city": "city", "address_state": "state",
+                                "address_postal_code": "postal_code"})]
+    columns = ["entry_id", "created", *[c for c in entries.columns if c != "entry_id"]]
+    state = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [kept.select(*columns), *new])
+    tags = F.size(F.filter("identifiers", lambda x: (x["use"] == "secondary") & (x["system"] == F.lit(partner))))
+    return state.select(
+        "entry_id", "created", "resource_type", "identifiers", tags.cast("bigint").alias("partner_tag_count"),
+        "name", "name_family", "name_given", "address_line", "address_city", "address_state", "address_postal_code",
+        "phones", "active", "last_updated")
+
+
+def directory_next_state_job(spark, folder: str) -> DataFrame:
+    """The folder's directory after its drop, written as a new version."""
+    return next_state(directory_next_state(*_tables(spark, folder)), work_dir(spark, "directory"))

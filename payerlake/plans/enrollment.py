@@ -168,15 +168,13 @@ def apply_enrollment_updates(enrollment: DataFrame, updates: DataFrame,
     """The enrolment table with updates applied to rows whose status is ``guard_status``.
 
     ``updates`` has one row per ``sid``; other rows and unmatched updates
-    change nothing and nothing is inserted.
+    change nothing and nothing is inserted.  ``updated`` tells which rows changed.
     """
-    upd = updates.select("sid", *[F.col(c).alias(f"_new_{c}") for c in ENROLLMENT_FIELDS],
-                         F.lit(True).alias("_matched"))
-    joined = enrollment.join(upd, "sid", "left")
-    apply = F.coalesce(F.col("_matched"), F.lit(False)) & (F.col("status") == guard_status)
-    return joined.select(*[
-        F.when(apply, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in ENROLLMENT_FIELDS else F.col(c)
-        for c in enrollment.columns])
+    upd = updates.select("sid", F.struct(*ENROLLMENT_FIELDS).alias("_new"))
+    applies = F.coalesce(F.col("_new").isNotNull() & (F.col("status") == guard_status), F.lit(False))
+    joined = enrollment.join(upd, "sid", "left").withColumn("updated", applies)
+    return joined.select("sid", "updated", *[
+        F.when(F.col("updated"), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ENROLLMENT_FIELDS])
 
 
 # Jobs over a data folder holding ``coverage_resources``.
@@ -205,3 +203,12 @@ def enrollment_sync_job(spark, folder: str) -> DataFrame:
 def coverage_changed_since_job(spark, folder: str) -> DataFrame:
     """Coverages of the folder changed after the default instant."""
     return coverage_changed_since(_resources(spark, folder))
+
+
+def enrollment_table_update_job(spark, folder: str) -> DataFrame:
+    """The folder's enrolment table after the updates of its recently changed coverages, as a new version."""
+    from payerlake.session import work_dir
+    from payerlake.sinks.tables import next_state
+    from payerlake.sources.tables import read_table
+    updated = apply_enrollment_updates(read_table(spark, folder, "enrollments"), enrollment_sync_job(spark, folder))
+    return next_state(updated, work_dir(spark, "enrollments"))

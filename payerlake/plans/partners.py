@@ -65,18 +65,18 @@ def rollup_partner_config(joined: DataFrame) -> DataFrame:
     in sequence order; each settings map holds, per resource, the value of
     its last row in that order.
     """
-    order = F.struct("resource_sequence", "resource")
+    order = F.struct("resource_sequence", "resource", *SETTINGS.values(), "schedule_type")
     rows = joined.withColumn("_order", order)
     listed = rows.groupBy(*GROUP).agg(
         F.min_by(F.struct("organization_name", "affliate_name", "lob_name", "batch_start_date",
                           "batch_schedule_time", "tenant_name", "schedule_type"), "_order").alias("b"),
         F.sort_array(F.collect_list(F.struct("_order", "resource"))).alias("_resources"))
-    latest = (rows.groupBy(*GROUP, "resource")
+    latest = (rows.where(F.col("resource").isNotNull()).groupBy("batch_id", "resource")
               .agg(F.max_by(F.struct(*SETTINGS.values()), "_order").alias("s"))
-              .groupBy(*GROUP)
+              .groupBy("batch_id")
               .agg(*[F.map_from_entries(F.collect_list(F.struct("resource", F.col(f"s.{c}"))))
                      .alias(name) for name, c in SETTINGS.items()]))
-    out = listed.join(latest, GROUP)
+    out = listed.join(latest, "batch_id", "left")
     return out.select(
         *GROUP,
         "b.organization_name", "b.affliate_name", "b.lob_name", "b.batch_start_date",
@@ -93,3 +93,19 @@ def partner_config_documents(config: DataFrame) -> DataFrame:
                              *[c for c in config.columns if c not in GROUP and c != "name"]),
                     {"ignoreNullFields": "true"})
     return config.select(*GROUP, "name", doc.alias("config_json"))
+
+
+def partner_config_rollup_job(spark, folder: str) -> DataFrame:
+    """Configuration rows of the folder's partner settings, which hold all three kinds of record."""
+    from payerlake.sources.tables import read_table
+    records = read_table(spark, folder, "partner_settings")
+
+    def kind(name: str) -> DataFrame:
+        return records.where(F.col("record_type") == name)
+
+    batches = kind("batch").select(
+        F.col("record_id").alias("id"), "organization_id", F.col("affiliate_id").alias("affliate_id"), "lob_id",
+        "organization_name", F.col("affiliate_name").alias("affliate_name"), "lob_name", "batch_start_date",
+        "batch_schedule_time")
+    affiliates = kind("affiliate").select(F.col("record_id").alias("id"), "tenant_name")
+    return rollup_partner_config(join_partner_config(batches, kind("resource"), affiliates))

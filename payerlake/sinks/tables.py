@@ -42,6 +42,12 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}")
 
 
+def next_state(df: DataFrame, path: str, version: int = 1) -> DataFrame:
+    """Write the next state of a table and read it back, so that readers see it only when it is whole."""
+    write_version(df, path, version)
+    return read_version(df.sparkSession, path, version)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a table (member detail tables grow by load)."""
     df.write.mode("append").parquet(path)
