@@ -90,6 +90,11 @@ def sparse_json(resource: Column) -> Column:
     return F.to_json(resource, {"ignoreNullFields": "true"})
 
 
+def _filled(array: Column) -> Column:
+    """The array, or null when it has no element."""
+    return F.when(F.size(array) > 0, array)
+
+
 def build_insurance_plan(feed: DataFrame, keys: Sequence[str] = ("file_name", "line_no"),
                          tenant: str = DEFAULT_TENANT) -> DataFrame:
     """One InsurancePlan per feed row: three identifiers, type, name, one extension, period, plan id.
@@ -112,7 +117,7 @@ def build_insurance_plan(feed: DataFrame, keys: Sequence[str] = ("file_name", "l
         identifiers.alias("identifier"),
         F.when(plan_type.isNotNull(), F.array(F.struct(plan_type.alias("text")))).alias("type"),
         _text("name").alias("name"),
-        F.array_compact(F.array(extension(_text("extension_url"), _text("extension_valueString"))))
+        _filled(F.array_compact(F.array(extension(_text("extension_url"), _text("extension_valueString")))))
         .alias("extension"),
         F.when(_text("period_start").isNotNull(), F.struct(_text("period_start").alias("start")))
         .alias("period"),
@@ -237,6 +242,9 @@ def build_enrollment_coverage(feed: DataFrame, patients: DataFrame,
         .alias("class"),
     )
     built = linked.select(*keys, "patient_id", "match_method", "warning", resource.alias("r"))
+    first = F.col("r.class")[0]
+    has_class = F.coalesce(first["value"], first["name"], first["type"]["text"]).isNotNull()
     return built.select(*keys, F.col("r.id").alias("resource_id"), "patient_id", "match_method",
                         "warning", "r.status", "r.identifier", "r.extension", "r.period", "r.class",
-                        sparse_json(F.col("r")).alias("resource_json"))
+                        sparse_json(F.col("r").withField("extension", _filled(F.col("r.extension")))
+                                    .withField("class", F.when(has_class, F.col("r.class")))).alias("resource_json"))

@@ -29,6 +29,9 @@ BATCH = "batch_id"
 # Columns of Spark's binary-file source; only ``path`` is selected, so contents are not read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Files taken by one micro-batch; each batch costs several Spark jobs whatever its size.
+FILES_PER_BATCH = 1000
+
 
 def batch_path(folder: str, batch_id: int) -> str:
     """Folder of one batch's output or state."""
@@ -52,15 +55,10 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def read_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
-    """State written by batch ``batch_id`` (empty when there is none, as before the first batch)."""
+    """State written by batch ``batch_id``; empty before the first batch, an error when it is missing later."""
     if batch_id < 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(batch_path(folder, batch_id))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(batch_path(folder, batch_id))
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
@@ -81,7 +79,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def process_new_files(spark: SparkSession, source: str, handle: Callable[[list[str], int], None],
-                      checkpoint: str, glob: str | None = None, max_files: int = 1,
+                      checkpoint: str, glob: str | None = None, max_files: int = FILES_PER_BATCH,
                       archive_dir: str | None = None, max_file_age: str = "100000d") -> None:
     """Hand every file landed under ``source`` since the last run to ``handle(paths, batch_id)``.
 
@@ -114,7 +112,7 @@ def process_new_files(spark: SparkSession, source: str, handle: Callable[[list[s
 
 def process_new_rows(spark: SparkSession, source: str, schema: StructType,
                      handle: Callable[[DataFrame, int], None], checkpoint: str,
-                     max_files: int = 1, fmt: str = "parquet",
+                     max_files: int = FILES_PER_BATCH, fmt: str = "parquet",
                      archive_dir: str | None = None) -> None:
     """Hand the rows of files landed under ``source`` to ``handle(rows, batch_id)``, batch by batch."""
     reader = (spark.readStream.schema(schema).format(fmt)

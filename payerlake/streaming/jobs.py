@@ -29,8 +29,9 @@ from payerlake.plans.eligibility import DEFAULT_ORG_ID, eligibility_members
 from payerlake.plans.feeds import DEFAULT_TENANT, PATIENT_FEED_COLUMNS, patient_load
 from payerlake.plans.rates import negotiated_rates
 from payerlake.sources.files import LATIN_1, read_csv_folder, read_delimited, read_layout
-from payerlake.streaming.incremental import (BATCH, latest_per_key, process_new_files,
-                                             process_new_rows, read_batches, read_state, write_batch)
+from payerlake.streaming.incremental import (BATCH, FILES_PER_BATCH, last_committed_batch, latest_per_key,
+                                             process_new_files, process_new_rows, read_batches, read_state,
+                                             write_batch)
 
 
 def _schema_of(df: DataFrame):
@@ -40,7 +41,7 @@ def _schema_of(df: DataFrame):
 # ---------------------------------------------------------------- allowed amounts
 
 def allowed_amounts_run(spark: SparkSession, landing: str, layout: str, codes: DataFrame,
-                        root: str, max_files: int = 1) -> None:
+                        root: str, max_files: int = FILES_PER_BATCH) -> None:
     """Price-list rows of every claims extract landed since the last run, one batch of files at a time.
 
     Each extract keeps its own as-of date from its name; processed extracts
@@ -71,7 +72,7 @@ def allowed_amounts_current(spark: SparkSession, root: str, codes: DataFrame) ->
 # ---------------------------------------------------------------- patients
 
 def patient_intake_run(spark: SparkSession, landing: str, root: str, tenant: str = DEFAULT_TENANT,
-                       max_files: int = 1) -> None:
+                       max_files: int = FILES_PER_BATCH) -> None:
     """Patient rows of every CSV drop landed since the last run, oldest file first, each once.
 
     Processed drops are archived; resource ids are those a batch load gives.
@@ -94,7 +95,7 @@ def patient_intake_current(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- negotiated rates
 
 def negotiated_rates_run(spark: SparkSession, landing: str, item_schema, refs: DataFrame,
-                         codes: DataFrame, root: str, max_files: int = 1) -> None:
+                         codes: DataFrame, root: str, max_files: int = FILES_PER_BATCH) -> None:
     """Rate documents of the rate-file items landed since the last run.
 
     Provider references and the allow-list are static side tables; each
@@ -176,7 +177,7 @@ def settle_segments(lines: DataFrame, frontier: DataFrame,
 
 
 def eligibility_run(spark: SparkSession, landing: str, root: str, org_id: int = DEFAULT_ORG_ID,
-                    network_codes: Mapping[str, str] | None = None, max_files: int = 1) -> None:
+                    network_codes: Mapping[str, str] | None = None, max_files: int = FILES_PER_BATCH) -> None:
     """Member rows of the transaction sets completed by the segment lines landed since the last run.
 
     Pending lines and per-file frontiers are kept as state between batches;
@@ -199,16 +200,21 @@ def eligibility_run(spark: SparkSession, landing: str, root: str, org_id: int =
     process_new_rows(spark, landing, SEGMENT_SCHEMA, handle, f"{root}/checkpoint", max_files=max_files)
 
 
-def eligibility_current(spark: SparkSession, root: str) -> DataFrame:
-    """Member rows emitted so far, one per completed transaction set."""
-    schema = eligibility_members(spark.createDataFrame([], SEGMENT_SCHEMA)).schema
-    return read_batches(spark, f"{root}/out", schema).drop(BATCH)
+def eligibility_current(spark: SparkSession, root: str, org_id: int = DEFAULT_ORG_ID,
+                        network_codes: Mapping[str, str] | None = None) -> DataFrame:
+    """Member rows of all transaction sets that are complete in the lines seen so far.
+
+    Sets behind a line that has not arrived, and may never, are folded here from the pending lines.
+    """
+    pending = read_state(spark, f"{root}/state/lines", last_committed_batch(spark, f"{root}/checkpoint"), SEGMENT_SCHEMA)
+    waiting = eligibility_members(pending, org_id, network_codes)
+    return read_batches(spark, f"{root}/out", waiting.schema).drop(BATCH).unionByName(waiting)
 
 
 # ---------------------------------------------------------------- provider directory
 
 def directory_run(spark: SparkSession, landing: str, feed_schema, entries: DataFrame, root: str,
-                  partner: str = DEFAULT_PARTNER, max_files: int = 1) -> None:
+                  partner: str = DEFAULT_PARTNER, max_files: int = FILES_PER_BATCH) -> None:
     """Practitioner decisions for the NPIs whose first feed row changed with the drops landed since the last run.
 
     The first row per NPI in (file_name, line_no) order is kept by a

@@ -116,3 +116,17 @@ def test_bulk_lines_and_org_id(spark, folder):
     assert organization_id(orgs, "Acme") == 10
     with pytest.raises(ValueError):
         organization_id(orgs, "Missing")
+
+
+def test_csv_columns_far_right_of_the_wanted_ones(spark, folder):
+    _write(f"{folder}/wide.csv", "a,b,c,d,e,f,id,last\n1,2,3,4,5,6,x7,y8\n")
+    _write(f"{folder}/narrow.csv", "last,id\ny1,x1\n")
+    rows = files.read_csv_folder(spark, folder, ["id", "first", "last"]).collect()
+    assert sorted((r.file_name, r.id, r.first, r.last) for r in rows) == [
+        ("narrow", "x1", None, "y1"), ("wide", "x7", None, "y8")]
+
+
+def test_line_break_inside_quotes(spark, folder):
+    _write(f"{folder}/notes.csv", 'id,note\n1,"two\nlines"\n2,one\n')
+    rows = files.read_csv_folder(spark, folder, ["id", "note"], multiline=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.id, r.note) for r in rows] == [(1, "1", "two\nlines"), (2, "2", "one")]

@@ -25,7 +25,7 @@ def test_insurance_plan_uses_cms_id_for_cms_plan_types(spark):
     assert docs[0]["identifier"][0]["value"] == "H1-001"
     assert docs[1]["identifier"][0]["value"] == "001"
     assert docs[1]["plan"] == [{"identifier": [{"value": "001"}]}]
-    assert "extension" in docs[1] and docs[2]["extension"] == []
+    assert "extension" in docs[1] and "extension" not in docs[2]
     assert all(len(d["identifier"]) == 2 for d in docs)  # third identifier has no value
 
 
