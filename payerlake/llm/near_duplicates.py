@@ -10,10 +10,11 @@ Equal texts are one node from the start.  Within a group of texts with the
 same sketch not all pairs are formed: every member is compared with a leader,
 the member that shares most sketches with others and so resembles most of
 them.  Members that stay apart from their leader are held against all others
-of the group in blocks, by their sketches, and compared with the most alike of
-every block.  Texts are linked when the longest common subsequence of their
-shingles is at least 0.8 of all their shingles; it is looked for in the band
-of positions that this similarity leaves possible.
+of the group in blocks: a pair is ruled out when the texts have too few
+shingles in common in any order, and aligned otherwise, unless other links
+join it already.  Texts are linked when the longest common subsequence of
+their shingles is at least 0.8 of all their shingles; it is looked for in the
+band of positions that this similarity leaves possible.
 """
 
 from __future__ import annotations
@@ -37,8 +38,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 PICKED = 5  # shingles in a sketch: texts of similarity 0.8 share at least one of the sketches in 99.99 % of cases
 
-BLOCK = 256  # texts held against each other at once
-ALIKE = 3  # texts of a block that are compared in full
+BLOCK = 1 << 18  # shingles of the texts that are held against others at once
 
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES + SHINGLE, dtype=np.uint64) | np.uint64(1)
 
@@ -59,17 +59,22 @@ def shingles(text: str) -> np.ndarray:
     return _mix(sum(words[at:at + count] * _ODD[SKETCHES + at] for at in range(SHINGLE)))
 
 
-def sketches(found: np.ndarray) -> np.ndarray:
-    """One number for each sketch of a text's shingles; none for a text without words."""
-    if not found.size:
-        return found.astype(np.int64)
+def _occurrences(found: np.ndarray) -> np.ndarray:
+    """How often each shingle of a text stood in it before."""
     order = np.argsort(found, kind="stable")
     ordered = found[order]
     place = np.arange(found.size)
     starts = np.maximum.accumulate(np.where(np.r_[True, ordered[1:] != ordered[:-1]], place, 0))
     occurrence = np.empty(found.size, np.uint64)
     occurrence[order] = place - starts
-    labelled = _mix(found + occurrence * np.uint64(0xD1B54A32D192ED03))
+    return occurrence
+
+
+def sketches(found: np.ndarray) -> np.ndarray:
+    """One number for each sketch of a text's shingles; none for a text without words."""
+    if not found.size:
+        return found.astype(np.int64)
+    labelled = _mix(found + _occurrences(found) * np.uint64(0xD1B54A32D192ED03))
     picked = min(PICKED, found.size)
     first = np.empty((SKETCHES, picked), np.int64)
     at_once = max(1, 2_000_000 // found.size)  # bounds the memory of very long texts
@@ -83,10 +88,15 @@ def sketches(found: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _least_common(total: int | np.ndarray, least: float = SIMILARITY) -> int | np.ndarray:
+    """Shingles that two texts with ``total`` shingles together must have in common to be similar."""
+    return np.ceil(least * total / (1 + least) - 1e-9).astype(int)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of two shingle sequences that stands in both in the same order; 0 below ``least``."""
     total = len(a) + len(b)
-    need = int(np.ceil(least * total / (1 + least) - 1e-9))
+    need = int(_least_common(total, least))
     if min(len(a), len(b)) < need or not total:
         return 0.0
     same = a[:len(b)] == b[:len(a)]
@@ -161,16 +171,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     leading = leaders.select("leader.node").distinct().withColumn("leads", F.lit(True))
     shared = members.select("node").distinct().join(nearest, "node", "left").join(leading, "node", "left")
     # Only texts that share a sketch are compared.  The join is the same at every size.
-    compared = written(texts.drop("doc_id", "size").join(shared.hint("merge"), "node").dropDuplicates(["node"]), "compared")
+    compared = written(texts.drop("doc_id", "size", "sketches").join(shared.hint("merge"), "node").dropDuplicates(["node"]), "compared")
     links = written(_aligned(compared.where("nearest is not null").select("node", F.col("nearest").alias("other"), "shingles"),
                              compared.where("leads")), "links")
     # The other leaders matter only to texts that are not linked to them yet.
     labels = written(_labels(links), "labels")
     rest = _apart(led.join(nearest.withColumnRenamed("nearest", "other"), ["node", "other"], "left_anti"), labels)
     links = links.unionByName(written(_verified(rest, compared), "more-links"))
-    near = written(_comparable(_alike_in_blocks(members, leaders, _labels(links), compared)).select("node", "other").distinct(),
-                   "alike")
-    labels = _labels(links.unionByName(_verified(near, compared)))
+    labels = _labels(links.unionByName(written(_linked_in_blocks(members, leaders, _labels(links), compared), "last-links")))
     rows = texts.select("doc_id", "node")
     rows = written(rows.join(labels, "node", "left")
                    .select("doc_id", F.coalesce("component", "node").alias("node")), "labelled")
@@ -222,44 +230,73 @@ def _labels(links: DataFrame) -> DataFrame:
     return connected_components(ends.unionByName(ends.select(F.col("attr").alias("node"), "attr").distinct()))
 
 
-def _alike_in_blocks(members: DataFrame, leaders: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """For texts still apart from their group's leader, the most alike texts of each block of the group."""
+def _linked_in_blocks(members: DataFrame, leaders: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of texts still apart from their group's leader, which are held against all others of the group."""
     own = written(members.select("sketch", "node", "size").join(labels, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")), "own")
     led = leaders.select("sketch", F.col("leader.node").alias("node")).join(own, ["sketch", "node"])
     apart = (own.join(led.select("sketch", F.col("node").alias("leader"), F.col("component").alias("main")), "sketch")
              .where(F.col("node") != F.col("leader"))
              .withColumn("apart", F.col("component") != F.col("main")))
-    open_groups = (apart.groupBy("sketch").agg(F.count(F.lit(1)).alias("count"), F.count_if("apart").alias("open"))
-                   .where("open > 0 and count > 1"))
-    held = written(apart.join(open_groups, "sketch").select("sketch", "node", "size", "component", "apart", "count"), "apart")
-    known = texts.select("node", "sketches")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    row = F.struct("node", "size", "component", "sketches")
-    placed = written(held.join(known, "node").withColumn("blocks", blocks)
-                     .withColumn("block", F.pmod(F.xxhash64("node"), blocks)), "placed")
-    gathered = lambda rows, name: written(rows.groupBy("sketch", "block", "blocks").agg(F.collect_list(row).alias(name)), name)
-    asking = gathered(placed.where("apart"), "asking").drop("blocks").withColumnRenamed("block", "asking_block")
-    # Every block of the group meets every block of texts that are apart.
-    others = gathered(placed, "others")
-    return (asking.join(others, "sketch").repartition("sketch", "asking_block", "block")
-            .mapInPandas(_most_alike, "node binary, size int, other binary, other_size int"))
-
-
-def _most_alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The ``ALIKE`` texts of a block that share most sketches with each asking text of another component."""
+    asked = F.sum(F.when(F.col("apart"), F.col("size")).otherwise(0).cast("long"))
+    open_groups = (apart.groupBy("sketch").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("all"), asked.alias("open"))
+                   .where("open > 0 and count > 1")
+                   .select("sketch", (F.col("all") <= BLOCK).alias("small"),
+                           F.ceil(F.col("open") / BLOCK).cast("int").alias("asking"),
+                           F.ceil((F.col("all") - F.col("open")) / BLOCK).cast("int").alias("rest")))
+    # Texts that are apart fill the first blocks of a large group.  Each of these meets itself and every later block.
+    place, asking = F.xxhash64("node"), F.col("asking")
+    block = (F.when(F.col("small"), 0).when(F.col("apart"), F.pmod(place, asking))
+             .otherwise(asking + F.pmod(place, F.greatest("rest", F.lit(1))))).cast("int")
+    last = F.when(F.col("small"), 0).when(F.col("apart"), asking + F.col("rest") - 1).otherwise(asking - 1)
+    met = written(apart.join(open_groups, "sketch").withColumn("block", block)
+                  .withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+                  .select("sketch", "node", "component", F.least("block", "met").alias("first"),
+                          F.greatest("block", "met").alias("second"),
+                          (F.col("apart") & (F.col("block") <= F.col("met"))).alias("asks")), "met")
+    row = F.struct("node", "component", "asks", "shingles")
+    return (met.join(texts.select("node", "shingles"), "node")
+            .groupBy("sketch", "first", "second").agg(F.collect_list(row).alias("texts"))
+            .select((F.col("first") == F.col("second")).alias("within"), "texts")
+            .mapInPandas(_link_batches, "node binary, other binary"))
+
+
+def _link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for asking, others in zip(batch["asking"], batch["others"]):
-            sketch = np.array([list(one["sketches"]) for one in others])
-            component = np.array([bytes(one["component"]).hex() for one in others])
-            for one in asking:
-                shared = (sketch == np.asarray(one["sketches"])).sum(axis=1)
-                shared[component == bytes(one["component"]).hex()] = 0
-                for at in np.argsort(-shared, kind="stable")[:ALIKE]:
-                    if shared[at]:
-                        out.append((one["node"], one["size"], others[at]["node"], others[at]["size"]))
-        yield pd.DataFrame(out, columns=["node", "size", "other", "other_size"])
+        yield pd.DataFrame([link for texts, within in zip(batch["texts"], batch["within"]) for link in _links(texts, within)],
+                           columns=["node", "other"])
+
+
+def _links(texts: list[dict], within: bool) -> Iterator[tuple[bytes, bytes]]:
+    """Links that join all similar texts of different components.
+
+    The asking texts are held against all others, and with ``within`` against each other.
+    """
+    texts = sorted(texts, key=lambda one: not one["asks"])
+    asking = sum(bool(one["asks"]) for one in texts)
+    shingles = [np.frombuffer(one["shingles"], np.uint32) for one in texts]
+    sizes = np.array([len(one) for one in shingles])
+    starts = np.cumsum(sizes) - sizes
+    labelled = [one.astype(np.uint64) << np.uint64(32) | _occurrences(one) for one in shingles]
+    codes = np.unique(np.concatenate(labelled), return_inverse=True)[1]
+    numbers: dict[bytes, int] = {}
+    component = np.array([numbers.setdefault(bytes(one["component"]), len(numbers)) for one in texts])
+    present = np.zeros(len(codes), bool)
+    for at in range(asking):
+        first = at + 1 if within else asking
+        need = _least_common(sizes[at] + sizes[first:])
+        possible = (component[first:] != component[at]) & (np.minimum(sizes[at], sizes[first:]) >= need)
+        if not possible.any():
+            continue
+        own = codes[starts[at]:starts[at] + sizes[at]]
+        present[own] = True
+        common = np.add.reduceat(present[codes[starts[first]:]], starts[first:] - starts[first], dtype=np.int64)
+        present[own] = False
+        possible = np.flatnonzero(possible & (common >= need))
+        for other in first + possible[np.argsort(-common[possible], kind="stable")]:
+            if component[other] != component[at] and aligned_similarity(shingles[at], shingles[other]) > 0:
+                component[component == component[other]] = component[at]
+                yield texts[at]["node"], texts[other]["node"]
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:

@@ -89,6 +89,31 @@ def test_near_duplicates(spark):
     assert near_duplicates.drop_duplicates(rows).count() == 5
 
 
+def test_near_duplicates_among_many_similar_texts(spark, monkeypatch):
+    # Each text is alike to 0.82 to one other, and to 0.78 to all the rest.
+    random = np.random.default_rng(8)
+    texts = []
+    for pair in range(20):
+        places = random.permutation(400)[:47]
+        for own in (places[:26], places[21:]):
+            words = [f"w{n}" for n in range(2000)]
+            for place in own:
+                words[place * 5 + 2] = f"new{pair}-{place}"
+            texts.append(" ".join(words))
+    found = [near_duplicates.shingles(text) for text in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_duplicates.aligned_similarity(found[a], found[b]):
+                expected = [expected[a] if one == expected[b] else one for one in expected]
+    assert len(set(expected)) > 10
+    for block in (near_duplicates.BLOCK, 10_000):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        rows = near_duplicates.duplicate_classes(docs(spark, *texts)).collect()
+        classes = {r["doc_id"]: r["class_id"] for r in rows}
+        assert all((classes[a] == classes[b]) == (expected[a] == expected[b]) for a in classes for b in classes)
+
+
 def test_aligned_similarity_is_exact():
     random = np.random.default_rng(5)
     for _ in range(300):
