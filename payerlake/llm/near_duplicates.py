@@ -4,7 +4,9 @@ A text's five-word shingles are labelled with their occurrence number.  Each
 sketch takes the five labelled shingles that come first under its own random
 order and joins them in the order of the text, so two texts share a sketch
 when they have the same shingles in the same sequence, as copies with few
-edits do.  Texts that share a sketch are candidates.
+edits do.  Texts that share a sketch are candidates.  Very short texts also get
+a sketch of all their shingles and of all but each one, as similar ones differ
+by one shingle at most.
 
 Equal texts are one node from the start.  Within a group of texts with the
 same sketch not all pairs are formed: every member is compared with a leader,
@@ -85,9 +87,25 @@ def sketches(found: np.ndarray) -> np.ndarray:
     out = np.arange(SKETCHES, dtype=np.uint64)
     for column in range(picked):
         out = _mix(out + labelled[first[:, column]])
+    if PICKED - 1 <= found.size <= PICKED + 1:
+        out = np.concatenate([out, _short_sketches(found)])
     return out.view(np.int64)
 
 
+def _short_sketches(found: np.ndarray) -> np.ndarray:
+    """Sketches that a text of few shingles shares with any text that has one more or one less."""
+    parts = [found] if found.size <= PICKED else []
+    if found.size >= PICKED:
+        parts += [np.delete(found, at) for at in range(found.size)]
+    out = []
+    for part in parts:
+        value = np.full(1, SKETCHES, np.uint64)
+        for shingle in part:
+            value = _mix(value + shingle)
+        out.append(value)
+    return np.unique(np.concatenate(out))
+
+
 def _least_common(total: int | np.ndarray, least: float = SIMILARITY) -> int | np.ndarray:
     """Shingles that two texts with ``total`` shingles together must have in common to be similar."""
     return np.ceil(least * total / (1 + least) - 1e-9).astype(int)

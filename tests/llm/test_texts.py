@@ -89,6 +89,19 @@ def test_near_duplicates(spark):
     assert near_duplicates.drop_duplicates(rows).count() == 5
 
 
+def test_short_near_duplicates_share_a_sketch():
+    for start in range(300):
+        for size in (9, 10):
+            text = WORDS[start:start + size]
+            found = near_duplicates.shingles(" ".join(text))
+            for shorter in (text[1:], text[:-1]):
+                less = near_duplicates.shingles(" ".join(shorter))
+                assert near_duplicates.aligned_similarity(found, less) >= 0.8
+                assert set(near_duplicates.sketches(found)) & set(near_duplicates.sketches(less))
+    repeated = near_duplicates.sketches(near_duplicates.shingles("a " * 9))
+    assert set(repeated) & set(near_duplicates.sketches(near_duplicates.shingles("a " * 8)))
+
+
 def test_near_duplicates_among_many_similar_texts(spark, monkeypatch):
     # Each text is alike to 0.82 to one other, and to 0.78 to all the rest.
     random = np.random.default_rng(8)
