@@ -4,7 +4,8 @@ The test items form a small BM25 inverted index with block maxima, which every
 task holds.  Each passage of each text queries it.  Upper bounds by block
 dismiss most passages; the rest run block-max WAND, which skips items that
 cannot reach the threshold and returns all that do.  An item then counts as
-leaked when the passage holds enough of its question and of its answer.
+leaked when the passage holds enough of its question and of its answer, most of
+its whole text, or nearly all of its question, whatever follows it there.
 
 Scores are relative to an item's score against itself, so one threshold fits
 short and long items.  All words of all texts are searched.
@@ -28,6 +29,8 @@ K1, B = 1.2, 0.75
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.6
 GRAM = 3  # words compared in a row when question and answer are verified
+MOST_OVERLAP = 0.8  # of the whole item, which then needs no overlap of its answer
+QUESTION_OVERLAP = 0.9  # of the question, which then needs no answer
 ITEM_BLOCK = 4
 SLICE = 256  # segments searched at once; bounds the memory of very long texts
 
@@ -101,10 +104,15 @@ class ItemIndex:
                 for at, score in self.search(terms):
                     passage = words[first:first + 2 * step]
                     question, answer = _overlap(self.questions[at], passage), _overlap(self.answers[at], passage)
-                    if min(question, answer) >= LEAST_OVERLAP and (at not in best or score > best[at][1]):
+                    if self._leaked(at, question, answer, passage) and (at not in best or score > best[at][1]):
                         best[at] = (self.ids[at], score, question, answer, first)
         return list(best.values())
 
+    def _leaked(self, at: int, question: float, answer: float, passage: list[str]) -> bool:
+        """Whether a passage with these overlaps holds enough of an item."""
+        return (min(question, answer) >= LEAST_OVERLAP or question >= QUESTION_OVERLAP
+                or _overlap(self.questions[at] + self.answers[at], passage) >= MOST_OVERLAP)
+
     def _bounds(self, codes: np.ndarray) -> np.ndarray:
         """For each segment, the highest score that an item could have in it and the next together."""
         segments = -(-len(codes) // self.segment)

@@ -165,6 +165,16 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(rows, table.limit(0)).count() == 0
 
 
+def test_leaks_without_the_last_sentence():
+    questions = [f"What is {' '.join(WORDS[n:n + 30])}?" for n in (0, 100)]
+    answers = [f"It is {WORDS[60]}.", f"It is {' '.join(WORDS[200:210])}."]
+    index = decontamination.ItemIndex([(n, f"{questions[n]} {answers[n]}") for n in (0, 1)])
+    for n in (0, 1):
+        assert [leak[0] for leak in index.leaks(questions[n])] == [n]
+        assert not index.leaks(answers[n])
+    assert [leak[0] for leak in index.leaks(f"{questions[0]} It was {WORDS[60]}.")] == [0]
+
+
 def test_wand_finds_all_above_threshold():
     random = np.random.default_rng(3)
     index = decontamination.ItemIndex([(n, " ".join(random.choice(WORDS[:80], 12))) for n in range(60)])
