@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable
+from functools import cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -30,8 +32,8 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-
 FOUND = re.compile(r"""
     (?P<mail>(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)
   | (?P<ip>(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d))
-  | (?P<date>(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-]))
-  | (?P<number>(?<![\w.-])(?:\d{9,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d\d-\d{4}
+  | (?P<date>(?<![\w/-])(?:\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?:(?=T\d\d)|(?![\w/-])))
+  | (?P<number>(?<!\w)(?<!\d[.-])(?:\d{9,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d\d-\d{4}
       |\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w]))
   | (?P<secret>(?<![A-Za-z0-9])(?=[A-Za-z]{0,99}\d)(?=\d{0,99}[A-Za-z])[A-Za-z0-9]{16,}(?![A-Za-z0-9]))
 """, re.VERBOSE)
@@ -82,16 +84,28 @@ def _number(found: str, key: bytes, back: bool) -> str:
     return kept + re.sub(r"\d", lambda _: next(place), rest)
 
 
+@cache
+def _days(short_month: bool, short_day: bool) -> list[int]:
+    """The days of 1900 to 2099, without those whose month or day needs two digits where it has to be short."""
+    dates = map(datetime.date.fromordinal, range(FIRST_DAY, FIRST_DAY + DAYS))
+    return [n for n, one in enumerate(dates) if not (short_month and one.month > 9 or short_day and one.day > 9)]
+
+
 def _date(found: str, key: bytes, back: bool) -> str:
-    """Permute the day among all days of 1900 to 2099; other dates and impossible ones stay."""
-    form = DATE_FORMATS[re.search(r"\D", found)[0]]
+    """Permute the day among all days of 1900 to 2099 that are written alike; other dates and impossible ones stay."""
+    sign = re.search(r"\D", found)[0]
+    form = DATE_FORMATS[sign]
     try:
         day = datetime.datetime.strptime(found, form).toordinal() - FIRST_DAY
     except ValueError:
         return found
     if not 0 <= day < DAYS:
         return found
-    return datetime.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, back)).strftime(form)
+    widths = dict(zip(form.split(sign), map(len, found.split(sign))))
+    days = _days(widths["%m"] == 1, widths["%d"] == 1)
+    new = datetime.date.fromordinal(FIRST_DAY + days[permute(bisect_left(days, day), len(days), key, back)])
+    values = {"%Y": new.year, "%m": new.month, "%d": new.day}
+    return sign.join(str(values[part]).zfill(width) for part, width in widths.items())
 
 
 def _ip(found: str, key: bytes, back: bool) -> str:

@@ -155,6 +155,18 @@ def test_pseudonyms(spark):
     assert [r["text"] for r in out] == [None, "", changed, changed]
 
 
+def test_pseudonyms_of_further_forms():
+    # Values made up for the test.
+    values = ["1980-02-29T10:00", "3/7/1980", "3/07/1980", "12/7/1980", "7.3.1980", "1980-3-17", "3782 822463 10005",
+              "3782-822463-10005", "no.4111111111111111", "card-4111111111111111"]
+    for value in values:
+        for key in (b"a" * 32, b"b" * 32, b"c" * 32):
+            changed, count = pseudonyms.pseudonymise_text(f"see {value}, please", key)
+            assert count == 1 and value not in changed and len(changed) == len(value) + 12
+            assert pseudonyms.pseudonymise_text(changed, key, back=True) == (f"see {value}, please", 1)
+    assert pseudonyms.pseudonymise_text("1.4111111111111111", b"a" * 32)[1] == 0
+
+
 def test_benchmark_leaks(spark):
     items = [(n, f"What is {' '.join(WORDS[n * 20:n * 20 + 15])}? It is {WORDS[n * 20 + 16]}.") for n in range(15)] + [(99, None)]
     table = spark.createDataFrame(items, "item_id long, text string")
