@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.llm.work import text_or_empty, written
+from payerlake.llm.work import remove_written, tables_written, text_or_empty, written
 from payerlake.operators.components import connected_components
 from payerlake.sources.tables import read_table
 
@@ -174,7 +174,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts are always one class; null and empty texts are equal.  An
     empty table gives an empty result.
     """
+    rows = labelled_texts(docs)
+    classes = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    return rows.join(classes, "component").select("doc_id", "class_id", "class_size")
+
+
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, text hash (``node``) and ``component`` of every row of ``docs``; similar texts share a component."""
     spark = docs.sparkSession
+    earlier = tables_written()
     sketch = F.pandas_udf(_sketch_batch, "size int, sketches array<long>, shingles binary")
     texts = written(docs.select("doc_id", text_or_empty().alias("text"))
                     .select("doc_id", _text_node(F.col("text")).alias("node"), sketch("text").alias("s"))
@@ -199,9 +207,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     labels = _labels(links.unionByName(written(_linked_in_blocks(members, leaders, _labels(links), compared), "last-links")))
     rows = texts.select("doc_id", "node")
     rows = written(rows.join(labels, "node", "left")
-                   .select("doc_id", F.coalesce("component", "node").alias("node")), "labelled")
-    classes = rows.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(classes, "node").select("doc_id", "class_id", "class_size")
+                   .select("doc_id", "node", F.coalesce("component", "node").alias("component")), "labelled")
+    remove_written(spark, [table for table in tables_written()[:-1] if table not in earlier])
+    return rows
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
@@ -318,9 +326,17 @@ def _links(texts: list[dict], within: bool) -> Iterator[tuple[bytes, bytes]]:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose class has a smaller ``doc_id``; rows without an id stay."""
-    surplus = duplicate_classes(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each class: that with the smallest ``doc_id``, a missing id being smaller than any.
+
+    Rows are told apart by id and text together, so of different texts with
+    one id only the duplicates go, and of equal rows one stays.
+    """
+    kept = (labelled_texts(docs).groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+            .select("first.doc_id", "first.node"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_node(text_or_empty()).alias("node"))
+    # Equal rows have to meet, so texts are shuffled once; the join keeps that partitioning at every size.
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["node"] == kept["node"])
+    return (rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "node"]).select("row.*"))
 
 
 def duplicate_classes_job(spark: SparkSession, folder: str) -> DataFrame:

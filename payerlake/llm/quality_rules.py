@@ -32,6 +32,9 @@ BARE_WORD = re.compile(r"(?<![^\x20\x09-\x0D])[^\w\x20\x09-\x0D]+(?![^\x20\x09-\
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_lines long, n_short_words long, n_bare_words long, n_upper long")
 
+# Name of the table of measured rows that ``keep_good`` reads from.
+MEASURED_ROWS = "measured-rows"
+
 # Posterior probability of being good from which a text is kept.
 KEEP_FROM = 0.5
 
@@ -157,7 +160,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     the votes are weighed.
     """
     held = docs.select(F.struct("*").alias("row"), measures("text").alias("measured"))
-    return with_verdict(with_quality(written(held, "quality"))).where("kept").select("row.*")
+    return with_verdict(with_quality(written(held, MEASURED_ROWS))).where("kept").select("row.*")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

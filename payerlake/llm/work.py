@@ -15,6 +15,10 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders of the tables that ``written`` made in this process and that are still there.
+_FOLDERS: list[str] = []
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -23,9 +27,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _FOLDERS.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tables_written(name: str = "") -> list[str]:
+    """Folders of the tables of ``written`` that are still there, oldest first; only those called ``name`` if given."""
+    return [folder for folder in _FOLDERS if not name or folder.rsplit("/", 1)[-1].rsplit("-", 1)[0] == name]
+
+
+def remove_written(spark: SparkSession, folders: list[str]) -> None:
+    """Remove tables that ``written`` made, once everything computed from them is written itself."""
+    for folder in folders:
+        _FOLDERS.remove(folder)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -222,3 +222,11 @@ def test_samples_follow_their_probabilities():
     first = Counter(tuple(pieces.sample_segmentations(lattice, np.array([0]), 2, seed)[0][0].tolist()) for seed in range(4000))
     for steps, count in first.most_common(2):
         assert count / 4000 == pytest.approx(lattice.chance[list(steps)].prod(), abs=0.03)
+
+
+def test_duplicates_are_dropped_by_row(spark):
+    other = " ".join(WORDS[100:300])
+    rows = [(1, LONG), (1, other), (2, other), (2, "a third text"), (3, LONG), (4, "x"), (4, "x"), (None, "y"), (5, "y")]
+    kept = near_duplicates.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == sorted(
+        [(0, "y"), (1, LONG), (1, other), (2, "a third text"), (4, "x")])
