@@ -1,7 +1,11 @@
 """The corpus pipeline: raw documents to sampled token sequences, in written stages.
 
 Each stage works on all documents that the one before it kept.  All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``.  A stage's result is written before
+the next one starts.
+
+Null texts count as empty.  Empty texts fail the quality rules, equal rows are
+near duplicates of each other, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.llm import decontamination, near_duplicates, pieces, pseudonyms, quality_rules
-from payerlake.llm.work import written
+from payerlake.llm.work import remove_written, shared_folder, tables_written
 from payerlake.sources.tables import read_table
 
 
@@ -20,6 +24,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    # The documents are written by now, so the rows they were chosen from are not needed any more.
+    remove_written(spark, tables_written(quality_rules.MEASURED_ROWS))
     return near_duplicates.drop_duplicates(docs)
 
 
@@ -50,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a data folder."""
     docs = read_table(spark, folder, "documents")
+    run_folder = shared_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = f"{run_folder}/{name.replace(' ', '-')}"
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
