@@ -144,14 +144,15 @@ def unmatched_balances_job(spark, folder: str) -> DataFrame:
     return unmatched_balances(members, remaining_deductibles(balances))
 
 
-def member_table_refresh_job(spark, folder: str) -> DataFrame:
+def member_table_refresh_job(spark, folder: str, table: str | None = None) -> DataFrame:
     """The member table built anew from the folder's enrolment files and balances.
 
-    The table is written as a new version; the old one stays in place if the run fails.
+    It replaces the member table at ``table`` (a new one if not given) in one step; readers see the old
+    table until then, and keep it if the run fails.
     """
     from payerlake.plans.eligibility import eligibility_members_job
     from payerlake.session import work_dir
-    from payerlake.sinks.tables import next_state
+    from payerlake.sinks.versions import next_state
     balances, _ = _tables(spark, folder)
     members = refreshed_members(eligibility_members_job(spark, folder), remaining_deductibles(balances))
-    return next_state(members, work_dir(spark, "members"))
+    return next_state(members, table or work_dir(spark, "members"))

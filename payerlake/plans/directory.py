@@ -28,7 +28,7 @@ from payerlake.functions.text import blank_to_null, clean, clean_id, trimmed
 from payerlake.operators.components import clusters
 from payerlake.operators.mapping import MappingRule, apply_mapping
 from payerlake.session import work_dir
-from payerlake.sinks.tables import next_state
+from payerlake.sinks.versions import next_state
 
 DEFAULT_PARTNER = "urn:partner:northwind"
 NPI_SYSTEM = "urn:id:us-npi"
@@ -494,6 +494,6 @@ def directory_next_state(feed: DataFrame, entries: DataFrame, partner: str = DEF
         "phones", "active", "last_updated")
 
 
-def directory_next_state_job(spark, folder: str) -> DataFrame:
-    """The folder's directory after its drop, written as a new version."""
-    return next_state(directory_next_state(*_tables(spark, folder)), work_dir(spark, "directory"))
+def directory_next_state_job(spark, folder: str, table: str | None = None) -> DataFrame:
+    """The folder's directory after its drop, which replaces that at ``table`` (a new one if not given)."""
+    return next_state(directory_next_state(*_tables(spark, folder)), table or work_dir(spark, "directory"))

@@ -205,10 +205,10 @@ def coverage_changed_since_job(spark, folder: str) -> DataFrame:
     return coverage_changed_since(_resources(spark, folder))
 
 
-def enrollment_table_update_job(spark, folder: str) -> DataFrame:
-    """The folder's enrolment table after the updates of its recently changed coverages, as a new version."""
+def enrollment_table_update_job(spark, folder: str, table: str | None = None) -> DataFrame:
+    """The folder's enrolment table after the updates of its recently changed coverages, which replaces that at ``table``."""
     from payerlake.session import work_dir
-    from payerlake.sinks.tables import next_state
+    from payerlake.sinks.versions import next_state
     from payerlake.sources.tables import read_table
     updated = apply_enrollment_updates(read_table(spark, folder, "enrollments"), enrollment_sync_job(spark, folder))
-    return next_state(updated, work_dir(spark, "enrollments"))
+    return next_state(updated, table or work_dir(spark, "enrollments"))

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.functions.codes import slug
+from payerlake.session import work_dir
+from payerlake.sinks.tables import write_stage
+from payerlake.sinks.versions import next_state
+from payerlake.sources.tables import read_table
 
 GROUP = ["organization_id", "affliate_id", "lob_id", "batch_id"]
 SETTINGS = {"file_type": "file_type", "resource_start_date": "resource_start_date",
@@ -95,17 +99,72 @@ def partner_config_documents(config: DataFrame) -> DataFrame:
     return config.select(*GROUP, "name", doc.alias("config_json"))
 
 
-def partner_config_rollup_job(spark, folder: str) -> DataFrame:
-    """Configuration rows of the folder's partner settings, which hold all three kinds of record."""
-    from payerlake.sources.tables import read_table
-    records = read_table(spark, folder, "partner_settings")
-
+def partner_records(settings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The batches, resources and affiliates of a settings table that holds all three kinds of record."""
     def kind(name: str) -> DataFrame:
-        return records.where(F.col("record_type") == name)
+        return settings.where(F.col("record_type") == name)
 
     batches = kind("batch").select(
         F.col("record_id").alias("id"), "organization_id", F.col("affiliate_id").alias("affliate_id"), "lob_id",
         "organization_name", F.col("affiliate_name").alias("affliate_name"), "lob_name", "batch_start_date",
-        "batch_schedule_time")
-    affiliates = kind("affiliate").select(F.col("record_id").alias("id"), "tenant_name")
-    return rollup_partner_config(join_partner_config(batches, kind("resource"), affiliates))
+        "batch_schedule_time", "status")
+    return batches, kind("resource"), kind("affiliate").select(F.col("record_id").alias("id"), "tenant_name")
+
+
+def ready_batches(settings: DataFrame, organization: str | None = None, affiliate: str | None = None,
+                  lob: str | None = None) -> DataFrame:
+    """Every batch with its number of resource records, and whether it can be set up.
+
+    That takes a resource and a registered affiliate; with names given, only
+    the batches that carry them take part.
+    """
+    batches, resources, affiliates = partner_records(settings)
+    counts = resources.groupBy(F.col("batch_id").alias("id")).agg(F.count(F.lit(1)).alias("resource_count"))
+    registered = affiliates.select(F.col("id").alias("affliate_id")).distinct().withColumn("registered", F.lit(True))
+    wanted = F.lit(True)
+    for column, name in (("organization_name", organization), ("affliate_name", affiliate), ("lob_name", lob)):
+        if name is not None:
+            wanted = wanted & F.col(column).eqNullSafe(F.lit(name))
+    ready = F.col("resource_count").isNotNull() & F.col("registered").isNotNull() & wanted
+    return (batches.join(counts, "id", "left").join(registered, "affliate_id", "left")
+            .select(F.col("id").alias("batch_id"), F.col("status").alias("previous_status"),
+                    F.coalesce("resource_count", F.lit(0)).cast("bigint").alias("resource_count"), ready.alias("configured")))
+
+
+def set_up_batches(settings: DataFrame, path: str, organization: str | None = None, affiliate: str | None = None,
+                   lob: str | None = None) -> DataFrame:
+    """Write the configuration of every batch that is ready, and move its status to pending, then to completed.
+
+    ``path/settings`` is the partner table and ``path/configurations`` holds
+    one row per batch that is set up.  The table is replaced when set-up
+    begins, with the batches pending, and again after the configurations are
+    written, so readers never see a completed batch without one.  Batches that
+    are not ready stay as they are.
+    """
+    spark = settings.sparkSession
+    batches = spark.read.parquet(write_stage(ready_batches(settings, organization, affiliate, lob), f"{path}/ready", "batches"))
+    chosen = batches.where("configured").select(F.col("batch_id").alias("record_id"), F.lit("batch").alias("record_type"),
+                                                F.lit(True).alias("_chosen"))
+
+    def with_status(status: str) -> DataFrame:
+        return (settings.join(chosen, ["record_id", "record_type"], "left")
+                .withColumn("status", F.when(F.col("_chosen"), status).otherwise(F.col("status")))
+                .select(*settings.columns))
+
+    next_state(with_status("pending"), f"{path}/settings")
+    joined = join_partner_config(*partner_records(settings))
+    ready = chosen.select(F.col("record_id").alias("batch_id"))
+    next_state(partner_config_documents(rollup_partner_config(joined.join(ready, "batch_id", "left_semi"))),
+               f"{path}/configurations")
+    after = next_state(with_status("completed"), f"{path}/settings").where("record_type = 'batch'")
+    return batches.join(after.select(F.col("record_id").alias("batch_id"), "status"), "batch_id")
+
+
+def partner_config_rollup_job(spark, folder: str) -> DataFrame:
+    """Configuration rows of the folder's partner settings."""
+    return rollup_partner_config(join_partner_config(*partner_records(read_table(spark, folder, "partner_settings"))))
+
+
+def partner_batch_setup_job(spark, folder: str, path: str | None = None) -> DataFrame:
+    """Set up all batches of the folder's partner settings; their tables go to ``path`` (a new folder if not given)."""
+    return set_up_batches(read_table(spark, folder, "partner_settings"), path or work_dir(spark, "partners"))

@@ -1,13 +1,9 @@
-"""Writers for job outputs: per-run stages, dated snapshots and versioned table states.
-
-Tables are plain Parquet folders.  Nothing here overwrites a folder that a
-job might be reading: a new state of a table goes to a new version folder,
-and a dated snapshot is written once and refused the second time.
-"""
+"""Writers for job outputs: per-run stages and bulk files for a search index."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_stage(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> str:
@@ -23,43 +19,12 @@ def write_stage(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") ->
     return target
 
 
-def publish_snapshot(df: DataFrame, path: str, snapshot: str) -> str:
-    """Write a dated snapshot once; publishing the same snapshot again raises."""
-    target = f"{path}/snapshot={snapshot}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def write_version(df: DataFrame, path: str, version: int) -> str:
-    """Write the next full state of a table as version ``version``, never over an existing one."""
-    target = f"{path}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    """One version of a versioned table."""
-    return spark.read.parquet(f"{path}/version={version}")
-
-
-def next_state(df: DataFrame, path: str, version: int = 1) -> DataFrame:
-    """Write the next state of a table and read it back, so that readers see it only when it is whole."""
-    write_version(df, path, version)
-    return read_version(df.sparkSession, path, version)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table (member detail tables grow by load)."""
-    df.write.mode("append").parquet(path)
-
-
 def write_bulk_lines(df: DataFrame, path: str, max_records: int = 500,
                      action: str = "action_json", document: str = "document_json") -> None:
-    """Write search-index bulk-load files: each row's action line followed by its document line.
+    """Write search-index bulk-load files: each row's action line followed by its document line, if it has one.
 
     ``max_records`` rows (twice as many lines) go to one file at most, so a
     loader can send each file as one bulk request.
     """
-    from pyspark.sql import functions as F
     lines = df.select(F.concat_ws("\n", F.col(action), F.col(document)).alias("value"))
     lines.write.mode("errorifexists").option("maxRecordsPerFile", max_records).text(path)

@@ -9,7 +9,7 @@ failed half-way is replayed with the same files and the same batch id.
 
 Outputs are written per batch into ``<sink>/batch_id=<n>`` with overwrite,
 so a replayed batch replaces its own earlier attempt instead of adding to
-it.  The current result is the union of the batch folders.  Jobs that keep
+it.  The current result is the union of the committed batches' folders.  Jobs that keep
 state of their own (open transaction sets) write it per batch too, as
 ``<state>/batch_id=<n>``, and each batch reads the state its predecessor
 wrote; a replay therefore starts from the same state.
@@ -19,11 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from payerlake.sinks.versions import read_if_there
+from payerlake.sources.files import archive_file
+
 BATCH = "batch_id"
 
 # Columns of Spark's binary-file source; only ``path`` is selected, so contents are not read.
@@ -43,15 +47,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Every batch output under ``folder`` with its ``batch_id``; empty before the first batch."""
-    full = StructType([*schema.fields]).add(BATCH, "long")
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return spark.createDataFrame([], full)
-        raise
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The outputs of all committed batches of the job under ``root``, with their ``batch_id``.
+
+    A batch that wrote its output but was not committed will run again, so it is not read yet.
+    """
+    rows = read_if_there(spark, f"{root}/out", StructType([*schema.fields]).add(BATCH, "long"))
+    return rows.where(F.col(BATCH) <= last_committed_batch(spark, f"{root}/checkpoint"))
 
 
 def read_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -64,12 +66,13 @@ def read_state(spark: SparkSession, folder: str, batch_id: int, schema: StructTy
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
     """Id of the newest batch in the checkpoint's commit log, or -1 when none committed."""
     try:
-        names = (spark.read.format("binaryFile").load(f"{checkpoint}/commits")
-                 .select(F.element_at(F.split("path", "/"), -1).alias("name")).collect())
-    except Exception:
+        log = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return -1
-    ids = [int(r["name"]) for r in names if r["name"].isdigit()]
-    return max(ids, default=-1)
+    newest = log.select(F.max(F.element_at(F.split("path", "/"), -1).try_cast("long"))).first()[0]
+    return -1 if newest is None else newest
 
 
 def _run(query: StreamingQuery) -> None:
@@ -78,6 +81,25 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def archive_taken(spark: SparkSession, archive: str, checkpoint: str) -> None:
+    """Move the files of all committed batches to ``archive``; those moved before are left alone.
+
+    ``archive/taken`` lists the files of each batch, and ``archive/done`` the
+    last batch whose files were all moved.  A stop in between is made good by
+    the next call.
+    """
+    done = read_if_there(spark, f"{archive}/done", "last long").agg(F.max("last")).first()[0]
+    done = -1 if done is None else done
+    committed = last_committed_batch(spark, checkpoint)
+    if committed <= done:
+        return
+    taken = (read_if_there(spark, f"{archive}/taken", f"path string, {BATCH} long")
+             .where((F.col(BATCH) > done) & (F.col(BATCH) <= committed)))
+    for row in taken.toLocalIterator():
+        archive_file(spark, row["path"], f"{archive}/files/{BATCH}={row[BATCH]}")
+    spark.createDataFrame([(committed,)], "last long").coalesce(1).write.mode("append").parquet(f"{archive}/done")
+
+
 def process_new_files(spark: SparkSession, source: str, handle: Callable[[list[str], int], None],
                       checkpoint: str, glob: str | None = None, max_files: int = FILES_PER_BATCH,
                       archive_dir: str | None = None, max_file_age: str = "100000d") -> None:
@@ -87,39 +109,41 @@ def process_new_files(spark: SparkSession, source: str, handle: Callable[[list[s
     up to ``max_files`` files, oldest first, and ``handle`` reads them with a
     batch reader.  The file list of a batch is bounded by ``max_files`` and is
     what reaches the driver.  With ``archive_dir`` every processed file is
-    moved there once its batch is committed.  Files are taken by modification
+    moved there before the run ends, after its batch is committed.  Files are taken by modification
     time; ``max_file_age`` is how much older than the newest seen file a late
-    drop may be and still be taken.
+    drop may be and still be taken.  Files of no bytes are not taken.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("maxFilesPerTrigger", max_files)
               .option("maxFileAge", max_file_age))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     listing = reader.load(source).select("path")
+    if archive_dir:
+        archive_taken(spark, archive_dir, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         paths = [r["path"] for r in batch.collect()]
         if paths:
+            if archive_dir:
+                write_batch(spark.createDataFrame([(path,) for path in paths], "path string").coalesce(1),
+                            f"{archive_dir}/taken", batch_id)
             handle(paths, batch_id)
 
     query = (listing.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
+    if archive_dir:
+        archive_taken(spark, archive_dir, checkpoint)
 
 
 def process_new_rows(spark: SparkSession, source: str, schema: StructType,
                      handle: Callable[[DataFrame, int], None], checkpoint: str,
-                     max_files: int = FILES_PER_BATCH, fmt: str = "parquet",
-                     archive_dir: str | None = None) -> None:
+                     max_files: int = FILES_PER_BATCH, fmt: str = "parquet") -> None:
     """Hand the rows of files landed under ``source`` to ``handle(rows, batch_id)``, batch by batch."""
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files)
               .option("maxFileAge", "100000d"))  # files that land late with old timestamps are taken too
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     query = (reader.load(source).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)

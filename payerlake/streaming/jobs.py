@@ -66,7 +66,7 @@ def allowed_amounts_current(spark: SparkSession, root: str, codes: DataFrame) ->
     """The price list so far: distinct rows over all batch outputs."""
     schema = _schema_of(allowed_amounts(spark.createDataFrame(
         [], ", ".join(["file_name string", *[f"{c} string" for c in CLAIM_COLUMNS]])), codes))
-    return read_batches(spark, f"{root}/out", schema).drop(BATCH).distinct()
+    return read_batches(spark, root, schema).drop(BATCH).distinct()
 
 
 # ---------------------------------------------------------------- patients
@@ -89,7 +89,7 @@ def patient_intake_current(spark: SparkSession, root: str) -> DataFrame:
     """Patients loaded so far."""
     empty = spark.createDataFrame([], "file_name string, file_time timestamp, line_no bigint, "
                                   + ", ".join(f"{c} string" for c in PATIENT_FEED_COLUMNS))
-    return read_batches(spark, f"{root}/out", patient_load(empty).schema).drop(BATCH)
+    return read_batches(spark, root, patient_load(empty).schema).drop(BATCH)
 
 
 # ---------------------------------------------------------------- negotiated rates
@@ -115,7 +115,7 @@ def negotiated_rates_current(spark: SparkSession, root: str, item_schema, refs:
                              codes: DataFrame) -> DataFrame:
     """Rate documents built so far."""
     empty = spark.createDataFrame([], item_schema)
-    return read_batches(spark, f"{root}/out", negotiated_rates(empty, refs, codes).schema).drop(BATCH)
+    return read_batches(spark, root, negotiated_rates(empty, refs, codes).schema).drop(BATCH)
 
 
 # ---------------------------------------------------------------- eligibility
@@ -208,7 +208,7 @@ def eligibility_current(spark: SparkSession, root: str, org_id: int = DEFAULT_OR
     """
     pending = read_state(spark, f"{root}/state/lines", last_committed_batch(spark, f"{root}/checkpoint"), SEGMENT_SCHEMA)
     waiting = eligibility_members(pending, org_id, network_codes)
-    return read_batches(spark, f"{root}/out", waiting.schema).drop(BATCH).unionByName(waiting)
+    return read_batches(spark, root, waiting.schema).drop(BATCH).unionByName(waiting)
 
 
 # ---------------------------------------------------------------- provider directory
@@ -249,4 +249,4 @@ def directory_current(spark: SparkSession, root: str, feed_schema) -> DataFrame:
         "npi", "file_name", "line_no", *PRACTITIONER_FIELDS)
     schema = practitioner_decisions(first, match_summary(spark.createDataFrame(
         [], "key string, entry_id string, tagged boolean"))).schema
-    return latest_per_key(read_batches(spark, f"{root}/out", schema), ["npi"])
+    return latest_per_key(read_batches(spark, root, schema), ["npi"])

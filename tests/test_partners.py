@@ -1,8 +1,13 @@
 """Partner configuration rollup on made-up configuration rows."""
 
 import json
+import tempfile
+from collections import Counter
 
-from payerlake.plans.partners import join_partner_config, partner_config_documents, rollup_partner_config
+from payerlake.plans.partners import (join_partner_config, partner_config_documents, ready_batches,
+                                      rollup_partner_config, set_up_batches)
+from payerlake.sinks.versions import read_current, read_versions
+from payerlake.sources.tables import read_table
 
 BATCHES = ("id long, organization_id long, affliate_id long, lob_id long, organization_name string, "
            "affliate_name string, lob_name string, batch_start_date string, batch_schedule_time string")
@@ -38,3 +43,35 @@ def test_rollup_per_batch_in_sequence(spark):
     docs = {r.batch_id: json.loads(r.config_json) for r in partner_config_documents(rollup_partner_config(joined)).collect()}
     assert docs[1]["batch_id"] == "1" and docs[1]["batch_start_date"] == "2024-01-01"
     assert "batch_start_date" not in docs[2]
+
+
+def test_batches_are_set_up_once_ready(spark, small_dir):
+    settings = read_table(spark, small_dir, "partner_settings")
+    path = tempfile.mkdtemp(prefix="payerlake-partners-")
+    rows = {row["batch_id"]: row for row in set_up_batches(settings, path).collect()}
+    records = settings.collect()
+    affiliates = {r["record_id"] for r in records if r["record_type"] == "affiliate"}
+    named = Counter(r["batch_id"] for r in records if r["record_type"] == "resource")
+    batches = [r for r in records if r["record_type"] == "batch"]
+    assert len(rows) == len(batches)
+    for batch in batches:
+        row, ready = rows[batch["record_id"]], bool(named[batch["record_id"]]) and batch["affiliate_id"] in affiliates
+        assert (row["resource_count"], row["configured"]) == (named[batch["record_id"]], ready)
+        assert row["previous_status"] == batch["status"]
+        assert row["status"] == ("completed" if ready else batch["status"])
+    configured = {key for key, row in rows.items() if row["configured"]}
+    assert 0 < len(configured) < len(rows)
+
+    table = read_current(spark, f"{path}/settings", settings.schema)
+    assert table.count() == len(records)
+    pending = read_current(spark, f"{path}/settings", settings.schema, version=0).where("status = 'pending'")
+    assert {r["record_id"] for r in pending.collect()} >= configured
+    written = read_versions(spark, f"{path}/configurations", "batch_id long").collect()
+    assert sorted(r["batch_id"] for r in written) == sorted(configured)
+    again = {row["batch_id"]: row["status"] for row in set_up_batches(table, path).collect()}
+    assert again == {key: row["status"] for key, row in rows.items()}
+
+    one = next(r for r in batches if r["record_id"] in configured and r["organization_name"])
+    some = ready_batches(settings, organization=one["organization_name"]).where("configured").collect()
+    assert {r["batch_id"] for r in some} == {
+        b["record_id"] for b in batches if b["record_id"] in configured and b["organization_name"] == one["organization_name"]}

@@ -4,29 +4,18 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from payerlake.sinks import tables
 from payerlake.sources.resources import read_bundle_resources, read_ndjson_resources
 
 
-
-def test_snapshot_once_and_versions(spark):
+def test_a_rerun_replaces_its_own_stage(spark):
     root = tempfile.mkdtemp(prefix="payerlake-sinks-")
     df = spark.createDataFrame([(1, "a")], "n int, s string")
-    tables.publish_snapshot(df, root + "/prices", "2024-03-01")
-    with pytest.raises(Exception):
-        tables.publish_snapshot(df, root + "/prices", "2024-03-01")
-    tables.write_version(df, root + "/members", 1)
-    tables.write_version(df.union(df), root + "/members", 2)
-    assert tables.read_version(spark, root + "/members", 2).count() == 2
     tables.write_stage(df, root + "/stage", "r1", fmt="csv")
     tables.write_stage(df.union(df), root + "/stage", "r1", fmt="csv")
     assert spark.read.option("header", True).csv(root + "/stage/run_id=r1").count() == 2
-    tables.append_rows(df, root + "/details")
-    tables.append_rows(df, root + "/details")
-    assert spark.read.parquet(root + "/details").count() == 2
 
 
 def test_read_resources(spark):

@@ -5,12 +5,14 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from payerlake.plans.accumulators import refreshed_members
+from payerlake.plans.claims import allowed_amounts
 from payerlake.plans.directory import directory_next_state
 from payerlake.plans.enrollment import apply_enrollment_updates
 from payerlake.plans.rates import provider_price_finder
-from payerlake.plans.snapshots import prices_per_code, publish_prices, read_prices
+from payerlake.plans.snapshots import index_changes, price_list_changes, prices_per_code, publish_prices, read_prices
 from payerlake.plans.timeline import patient_timeline
 from payerlake.sources.tables import read_table
 
@@ -47,11 +49,37 @@ def test_second_publication_of_a_date_is_refused(spark):
     prices = spark.createDataFrame([(june, "CPT", "1", "a", Decimal(5)), (may, "CPT", "1", "a", Decimal(3)),
                                     (may, "CPT", "1", "a", Decimal(4)), (may, "CPT", "1", "b", Decimal(9))], schema)
     publish_prices(prices, path)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        publish_prices(prices.where("npi = 'b'"), path)
-    got = sorted(map(tuple, prices_per_code(read_prices(spark, path)).collect()))
+    july = prices.where("npi = 'b'").withColumn("as_of_date", F.lit(dt.date(2024, 7, 1)))
+    with pytest.raises(ValueError, match="already published: 2024-05-01"):
+        publish_prices(prices.where("npi = 'b'").union(july), path)
+    # The new date is published all the same.
+    read = read_prices(spark, path, prices.schema)
+    assert read.where("as_of_date = '2024-07-01'").count() == 1
+    got = sorted(map(tuple, prices_per_code(read.where("as_of_date < '2024-07-01'")).collect()))
     assert got == [(may, "CPT", "1", 3, 2, Decimal(3), Decimal(9)), (june, "CPT", "1", 1, 1, Decimal(5), Decimal(5))]
-    assert read_prices(spark, path, "unknown").count() == 0
+    assert read_prices(spark, path, prices.schema, "unknown").count() == 0
+    assert read_prices(spark, path + "/none", prices.schema).count() == 0
+
+
+def test_price_changes_lead_from_list_to_list(spark, small_dir):
+    prices = allowed_amounts(read_table(spark, small_dir, "claim_extracts"), read_table(spark, small_dir, "billing_codes"))
+    lists = {}
+    for row in prices.collect():
+        lists.setdefault(row["as_of_date"], set()).add(str(row[1:]))
+    index, ids = set(), {}
+    changes = sorted(price_list_changes(prices).collect(), key=lambda row: row["as_of_date"])
+    assert {row["as_of_date"] for row in changes} <= set(lists) and len(lists) > 1
+    for date in sorted(lists):
+        for row in (row for row in changes if row["as_of_date"] == date):
+            price = str(row[3:])
+            assert (price in index) == (row["change"] == "delete")
+            assert ids.setdefault(price, row["document_id"]) == row["document_id"]
+            index ^= {price}
+        assert index == lists[date]
+    assert len(set(ids.values())) == len(ids)
+    lines = {row["action_json"].split('"')[1]: row for row in index_changes(price_list_changes(prices)).collect()}
+    assert lines["delete"]["document_json"] is None and lines["index"]["document_json"]
+    assert price_list_changes(prices.limit(0)).count() == 0
 
 
 def test_same_drop_changes_no_practitioner_or_location_again(spark, small_dir):
