@@ -2,22 +2,19 @@
 
 The load sends every Patient built from the patient feed as a replace under
 its deterministic id (an upsert, safe to repeat) and deletes the surplus
-partner-tagged Location duplicates a directory drop reveals.  Requests are
-delivered by executors in batches through an injected client; the result is
-one outcome row per request.
+partner-tagged Location duplicates a directory drop reveals.  The result
+is one outcome row per request.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.plans.directory import DEFAULT_PARTNER, surplus_duplicates
 from payerlake.plans.feeds import DEFAULT_TENANT, patient_load, patient_resource_export
 from payerlake.session import work_dir
-from payerlake.sinks.delivery import FolderResourceClient, ResourceClient, deliver
+from payerlake.sinks.delivery import write_drops
 from payerlake.sources.tables import read_table
 
 
@@ -41,21 +38,15 @@ def location_delete_requests(feed: DataFrame, entries: DataFrame, tenant: str =
         F.lit(None).cast("string").alias("body"))
 
 
-def resource_server_delivery(requests: DataFrame, client_factory: Callable[[], ResourceClient],
-                             batch_size: int = 100) -> DataFrame:
-    """Deliver the requests; one outcome row per request, keyed by ``request_key``."""
-    return deliver(requests, client_factory, ["request_key"], batch_size)
-
-
 def resource_server_delivery_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Patients of the folder's feed and its surplus Locations, delivered as bulk NDJSON drops.
+    """Patients of the folder's feed and its surplus Locations, written as bulk files of JSON lines.
 
-    ``target`` is the drop folder the server imports from (a new folder under
-    the session's work folder when not given).
+    ``target`` is a new folder that the server imports from (one under the
+    session's work folder when not given).  Servers that take single requests
+    are reached with ``sinks.delivery.deliver`` instead.
     """
-    target = target or work_dir(spark, "resource-drop")
     patients = patient_load(read_table(spark, folder, "patient_feed"))
     feed = read_table(spark, folder, "directory_feed")
     entries = read_table(spark, folder, "directory_entries")
     requests = patient_requests(patients).unionByName(location_delete_requests(feed, entries))
-    return resource_server_delivery(requests, lambda: FolderResourceClient(target))
+    return write_drops(requests, target or work_dir(spark, "resource-drop"), ["request_key"])

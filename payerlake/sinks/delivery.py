@@ -14,22 +14,19 @@ Resource ids built by this library are deterministic, so ``replace`` with
 the built id is an upsert and a retried task repeats the same requests
 without creating duplicates.
 
-``FolderResourceClient`` is a client for servers that take bulk NDJSON drops
-(one file of requests per batch, per tenant, type and method).  Its file
-names are hashes of the batch contents, so a retried batch rewrites the same
-file.  Clients for HTTP servers implement the same ``send`` method.
+``write_drops`` serves servers that import bulk files: the same outcomes, and
+the well-formed requests as files of JSON lines.  Spark's committer makes them
+visible when all tasks have finished, and a lost or repeated task leaves none.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 METHODS = ("create", "replace", "delete")
 STATUS = {"create": 201, "replace": 200, "delete": 204}
@@ -43,59 +40,43 @@ class ResourceClient(Protocol):
         """Send requests; return one outcome dict (ok, status, resource_id, error) per request."""
 
 
-def check_request(request: dict) -> str | None:
-    """Why a request cannot be sent, or None when it is well formed."""
-    method = request.get("method")
-    if method not in METHODS:
-        return f"unknown method {method!r}"
-    if method in ("replace", "delete") and not request.get("resource_id"):
-        return f"{method} needs a resource id"
-    if method == "delete":
-        return None
-    try:
-        body = json.loads(request.get("body") or "")
-    except ValueError:
-        return "body is not JSON"
-    if not isinstance(body, dict) or body.get("resourceType") != request.get("resource_type"):
-        return "body resourceType does not match"
-    return None
+def with_outcome(requests: DataFrame) -> DataFrame:
+    """Requests with the outcome a bulk import gives them: ``ok``, ``status`` and ``error``.
 
-
-def _created_id(request: dict) -> str:
-    body = json.loads(request["body"])
-    return body.get("id") or hashlib.sha256(request["body"].encode()).hexdigest()
-
-
-class FolderResourceClient:
-    """Writes each batch of well-formed requests as NDJSON files under ``folder/tenant/type/``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def send(self, requests: list[dict]) -> list[dict]:
-        outcomes: list[dict] = []
-        groups: dict[tuple[str, str, str], list[str]] = {}
-        for request in requests:
-            problem = check_request(request)
-            if problem:
-                outcomes.append({"ok": False, "status": 400, "resource_id": request.get("resource_id"),
-                                 "error": problem})
-                continue
-            method = request["method"]
-            rid = request.get("resource_id") or _created_id(request)
-            line = json.dumps({"method": method, "id": rid,
-                               "resource": json.loads(request["body"]) if request.get("body") else None},
-                              sort_keys=True)
-            groups.setdefault((request["tenant"], request["resource_type"], method), []).append(line)
-            outcomes.append({"ok": True, "status": STATUS[method], "resource_id": rid, "error": None})
-        for (tenant, rtype, method), lines in groups.items():
-            text = "\n".join(lines) + "\n"
-            name = f"{method}-{hashlib.sha256(text.encode()).hexdigest()[:24]}.ndjson"
-            target = os.path.join(self.folder, tenant, rtype)
-            os.makedirs(target, exist_ok=True)
-            with open(os.path.join(target, name), "w", encoding="utf-8") as handle:
-                handle.write(text)
-        return outcomes
+    ``resource_id`` is the id the server will hold the resource under: that of
+    the request, else of the body, else a hash of the body.
+    """
+    method, body, held = F.col("method"), F.col("body"), F.coalesce(F.col("resource_id"), F.lit("")) != ""
+    error = (F.when(~F.coalesce(method.isin(*METHODS), F.lit(False)), F.concat(F.lit("unknown method "), F.coalesce(method, F.lit("null"))))
+             .when(method.isin("replace", "delete") & ~held, F.concat(method, F.lit(" needs a resource id")))
+             .when(method == "delete", None)
+             .when(F.try_parse_json(body).isNull(), "body is not JSON")
+             .when(~F.get_json_object(body, "$.resourceType").eqNullSafe(F.col("resource_type")), "body resourceType does not match"))
+    status = F.when(F.col("error").isNotNull(), 400)
+    for name, code in STATUS.items():
+        status = status.when(method == name, code)
+    made = F.when(F.col("ok") & ~held, F.coalesce(F.get_json_object(body, "$.id"), F.sha2(body, 256))).otherwise(F.col("resource_id"))
+    return (requests.withColumn("error", error).withColumn("ok", F.col("error").isNull())
+            .withColumn("status", status).withColumn("resource_id", made))
+
+
+def write_drops(requests: DataFrame, path: str, key: Sequence[str], max_records: int = 10_000) -> DataFrame:
+    """Write the well-formed requests as JSON lines under ``path/drops``, by tenant, type and method.
+
+    Returns one outcome per request, kept under ``path/outcomes``, so reading
+    it again sends nothing again.  ``path`` is a new folder for each load.
+    """
+    outcomes = f"{path}/outcomes"
+    judged = with_outcome(requests).select(*key, "tenant", "resource_type", "method", "resource_id", "ok", "status", "error", "body")
+    judged.write.parquet(outcomes)
+    judged = requests.sparkSession.read.schema(judged.schema).parquet(outcomes)
+    # Line breaks in valid JSON stand between its parts only.
+    resource = F.coalesce(F.translate("body", "\n\r", "  "), F.lit("null"))
+    start = F.to_json(F.struct("method", F.col("resource_id").alias("id")))
+    line = F.concat(F.rtrim(start, F.lit("}")), F.lit(',"resource":'), resource, F.lit("}"))
+    (judged.where("ok").select("tenant", "resource_type", "method", line.alias("value"))
+     .write.partitionBy("tenant", "resource_type", "method").option("maxRecordsPerFile", max_records).text(f"{path}/drops"))
+    return judged.drop("body")
 
 
 def _send_partitions(batches: Iterator[pd.DataFrame], client_factory: Callable[[], ResourceClient],
@@ -119,14 +100,18 @@ def _send_partitions(batches: Iterator[pd.DataFrame], client_factory: Callable[[
 
 
 def deliver(requests: DataFrame, client_factory: Callable[[], ResourceClient], key: Sequence[str],
-            batch_size: int = 100) -> DataFrame:
+            path: str, batch_size: int = 100) -> DataFrame:
     """Send every request row through a client made on each executor; one outcome row per request.
 
+    Requests are sent once, now; their outcomes are kept under ``path``, a new folder for each load.
+
     ``requests`` has ``key`` columns plus ``tenant``, ``resource_type``,
     ``method``, ``resource_id`` and ``body``.  The outcome keeps ``key``.
     """
     key_fields = ", ".join(f"`{k}` {requests.schema[k].dataType.simpleString()}" for k in key)
     schema = f"{key_fields}, {OUTCOME_FIELDS}"
     columns = [*key, "tenant", "resource_type", "method", "resource_id", "body"]
-    return requests.select(*columns).mapInPandas(
+    outcomes = requests.select(*columns).mapInPandas(
         lambda it: _send_partitions(it, client_factory, list(key), batch_size), schema)
+    outcomes.write.parquet(path)
+    return requests.sparkSession.read.schema(outcomes.schema).parquet(path)
