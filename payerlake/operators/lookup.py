@@ -21,6 +21,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def apart(key: str, *row: str) -> F.Column:
+    """A text key to join on in which rows without one get values of their own.
+
+    Equal keys go to one task of a join, null included; rows that cannot
+    match are spread by a hash of the columns ``row`` instead.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.xxhash64(*row).cast("string")))
+
+
 def listed_codes(codes: DataFrame, code_col: str = "code") -> DataFrame:
     """Distinct trimmed, non-blank codes of an allow-list, as column ``code``."""
     from payerlake.functions.text import clean

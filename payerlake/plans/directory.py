@@ -32,6 +32,9 @@ from payerlake.sinks.versions import next_state
 
 DEFAULT_PARTNER = "urn:partner:northwind"
 NPI_SYSTEM = "urn:id:us-npi"
+# The public code that marks an identifier as an NPI.
+NPI_TYPE = {"system": "http://terminology.hl7.org/CodeSystem/v2-0203", "code": "NPI",
+            "display": "National provider identifier"}
 
 # The 16 text columns of a directory drop after its lineage columns, in file order.
 FEED_COLUMNS = [
@@ -391,16 +394,20 @@ def directory_new_resources(feed: DataFrame, entries: DataFrame, partner: str =
     """
     line_id = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
 
+    def identifier(system: str, value: Column, use: str | None, kind: Column) -> Column:
+        return F.struct(kind.alias("type"), F.lit(system).alias("system"), value.alias("value"), F.lit(use).cast("string").alias("use"))
+
+    typed = F.struct(F.array(F.struct(*[F.lit(v).alias(k) for k, v in NPI_TYPE.items()])).alias("coding"))
+    untyped = F.when(F.lit(False), typed)
+
     def identifiers(first: Column | None) -> Column:
-        parts = [F.struct(F.lit(SOURCE_SYSTEM).alias("system"), line_id.alias("value"), F.lit(None).cast("string").alias("use")),
-                 F.struct(F.lit(partner).alias("system"), F.lit("partner").alias("value"), F.lit("secondary").alias("use"))]
+        parts = [identifier(SOURCE_SYSTEM, line_id, None, untyped), identifier(partner, F.lit("partner"), "secondary", untyped)]
         return F.array(*([first] if first is not None else []), *parts)
 
     prac = (practitioner_directory_sync(feed, entries, partner)
             .where((F.col("action") == "create") & F.col("npi").isNotNull()))
     prac_id = _directory_id("Practitioner", F.col("npi"))
-    npi_identifier = F.struct(F.lit(NPI_SYSTEM).alias("system"), F.col("npi").alias("value"),
-                              F.lit("official").alias("use"))
+    npi_identifier = identifier(NPI_SYSTEM, F.col("npi"), "official", typed)
     practitioner = F.struct(
         F.lit("Practitioner").alias("resourceType"), prac_id.alias("id"),
         identifiers(npi_identifier).alias("identifier"),

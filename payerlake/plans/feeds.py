@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payerlake.functions.codes import recode_gender
 from payerlake.functions.text import blank_to_null, clean, clean_id, digits_only, mdy_date
 from payerlake.operators.components import clusters
+from payerlake.operators.lookup import apart
 from payerlake.operators.quality import validation_gate, validation_report
 
 DEFAULT_TENANT = "default"
@@ -108,9 +109,9 @@ def observation_load(observations: DataFrame, patients: DataFrame) -> DataFrame:
     ``patients`` are Patient rows (``patient_load``); the known source ids
     are reduced to one row each before a many-to-one join.
     """
-    known = patient_sources(patients).select(F.col("source_id").alias("patient_source_id"),
-                                             F.lit(True).alias("_known"))
-    rows = observation_rows(observations).join(known, "patient_source_id", "left")
+    known = patient_sources(patients).select(F.col("source_id").alias("_source"), F.lit(True).alias("_known"))
+    rows = observation_rows(observations).join(
+        known, apart("patient_source_id", "file_name", "line_no") == F.col("_source"), "left")
     outcome = (F.when(F.col("patient_source_id").isNull(), NO_PATIENT)
                .when(F.col("_known"), LOADED).otherwise(UNKNOWN_PATIENT))
     return rows.withColumn("outcome", outcome).select(

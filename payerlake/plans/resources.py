@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.codes import recode_coverage_status
 from payerlake.functions.text import blank_to_null, clean, strip_float_suffix
+from payerlake.operators.lookup import apart
 
 DEFAULT_TENANT = "default"
 PLACEHOLDER_PATIENT = "placeholder-out-of-network"
@@ -166,7 +167,7 @@ def resolve_member(feed: DataFrame, patients: DataFrame,
         "_kind": F.when(email.isNotNull(), F.lit("email")).otherwise(F.lit("phone")),
         "_contact": F.coalesce(email, _text("phone")),
     })
-    rows = rows.join(by_id, "_pid", "left")
+    rows = rows.join(by_id.withColumnRenamed("_pid", "_id"), apart("_pid", *feed.columns) == F.col("_id"), "left").drop("_id")
     rows = rows.join(by_name, ["_given", "_family", "_kind", "_contact"], "left")
     has_pid = F.col("_pid").isNotNull()
     matched = F.when(has_pid, F.col("_by_id")).otherwise(F.col("_by_name"))

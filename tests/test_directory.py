@@ -124,6 +124,8 @@ def test_new_resources_follow_create_decisions(spark):
             doc = json.loads(r.resource_json)
             assert doc["resourceType"] == r.resource_type and doc["id"] == r.resource_id
             if r.resource_type == "Practitioner":
-                assert doc["identifier"][0] == {"system": directory.NPI_SYSTEM, "value": r.match_key, "use": "official"}
+                assert doc["identifier"][0] == {
+                    "type": {"coding": [directory.NPI_TYPE]}, "system": directory.NPI_SYSTEM, "value": r.match_key, "use": "official"}
+                assert all("type" not in other for other in doc["identifier"][1:])
             if r.resource_type == "Location":
                 assert doc["status"] == "active"
