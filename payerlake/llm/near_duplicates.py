@@ -331,12 +331,13 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows are told apart by id and text together, so of different texts with
     one id only the duplicates go, and of equal rows one stays.
     """
+    # One key for id and text, so that the join and the search for equal rows share one shuffle of the texts.
+    key = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.hex("node")))).alias("key")
     kept = (labelled_texts(docs).groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
-            .select("first.doc_id", "first.node"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_node(text_or_empty()).alias("node"))
-    # Equal rows have to meet, so texts are shuffled once; the join keeps that partitioning at every size.
-    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["node"] == kept["node"])
-    return (rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "node"]).select("row.*"))
+            .select("first.*").select(key))
+    rows = (docs.select(F.struct("*").alias("row"), "doc_id", _text_node(text_or_empty()).alias("node"))
+            .select("row", key))
+    return rows.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def duplicate_classes_job(spark: SparkSession, folder: str) -> DataFrame:
