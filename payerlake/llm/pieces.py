@@ -8,8 +8,9 @@ lattice give the exact best sum of any set of segmentations with a common
 start, so only winning sets are ever opened.
 
 The noise is seeded by the row's key, so a row always gets the same samples.
-Texts are encoded whole; pieces join letters with letters, digits with digits
-and signs with signs, each with a space before them.  A character that the
+Texts are encoded whole.  A text is parted only between two characters that no
+piece of the vocabulary holds side by side, so no segmentation is left out, and
+equal parts of a block of texts share one lattice.  A character that the
 vocabulary lacks is written as the pieces of its bytes, so decoding returns
 every text exactly.
 """
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -31,14 +31,21 @@ from pyspark.sql import functions as F
 from payerlake.llm.work import text_or_empty
 from payerlake.sources.tables import read_table
 
-UNIT = re.compile(r" ?[^\W\d_]{1,20}| ?[^\s\w]{1,8}| ?[\d_]{1,8}|\s{1,16}")
-LONGEST = 16  # characters of a piece
-BLOCK_CHARS = 500_000  # text whose lattice is built at once
+BLOCK_CHARS = 1_000_000  # text whose lattice is built and sampled at once
 FACTOR = np.uint64(0x100000001B3)
+PAIR_BITS = 20
+# Steps between the counters that random numbers are mixed from: one for parts of a text, one for pieces of a part.
+PART_STEP, PIECE_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 SAMPLES = "sample int, ids array<int>, log_probability double, inclusion double"
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Slot of every two neighbouring characters.  Pairs that share a slot only save a cut."""
+    mixed = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)
+    return mixed >> np.uint32(32 - PAIR_BITS)
+
+
 class Vocabulary:
     """Pieces with their weights, looked up by a hash of their characters."""
 
@@ -51,6 +58,7 @@ class Vocabulary:
         self.size, self.floor = size, float(np.exp(scores.min()))
         self.bytes = [b""] * size
         self.byte_ids = np.zeros(256, np.int64)
+        self.joined = np.zeros(1 << PAIR_BITS, bool)
         found: dict[int, list[tuple[int, int]]] = {}
         for i in range(size):
             piece = processor.id_to_piece(i)
@@ -60,17 +68,31 @@ class Vocabulary:
             elif not (processor.is_control(i) or processor.is_unknown(i)):
                 text = piece.replace("▁", " ")
                 self.bytes[i] = text.encode()
-                if len(text) <= LONGEST:
-                    value = 0
-                    for c in text:
-                        value = (value * int(FACTOR) + ord(c) + 1) % (1 << 64)
-                    found.setdefault(len(text), []).append((value, i))
+                value = 0
+                for c in text:
+                    value = (value * int(FACTOR) + ord(c) + 1) % (1 << 64)
+                found.setdefault(len(text), []).append((value, i))
+                self.joined[_pairs(np.frombuffer(text.encode("utf-32-le"), np.uint32))] = True
         self.by_length = {}
         for length, rows in found.items():
             rows.sort()
             ids = np.array([i for _, i in rows])
             self.by_length[length] = (np.array([value for value, _ in rows], np.uint64), ids, np.exp(scores[ids]))
 
+    def parts(self, texts: list[str]) -> list[list[str]]:
+        """Each text cut wherever no piece can span the cut."""
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        cuts = np.append(~self.joined[_pairs(codes)], True)
+        ends = np.cumsum([len(text) for text in texts])
+        cuts[ends - 1] = True
+        cuts = np.flatnonzero(cuts) + 1
+        out = []
+        for text, start, own in zip(texts, ends - [len(text) for text in texts],
+                                    np.split(cuts, np.searchsorted(cuts, ends[:-1], side="right"))):
+            stops = (own - start).tolist()
+            out.append([text[a:b] for a, b in zip([0, *stops], stops)])
+        return out
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded as ``ids``."""
         return b"".join(self.bytes[i] for i in ids).decode("utf-8", "replace")[1:]
@@ -88,7 +110,7 @@ class Lattice:
         places = active = np.arange(len(codes))
         value = np.zeros(len(codes), np.uint64)
         start, length, piece, weight = [], [], [], []
-        for size in range(1, LONGEST + 1):
+        for size in range(1, max(vocabulary.by_length) + 1):
             inside = active + size <= ends[active]
             active, value = active[inside], value[inside]
             if not active.size:
@@ -109,39 +131,51 @@ class Lattice:
         start, length = start[order], length[order]
         self.piece, weight = np.concatenate(piece)[order], np.concatenate(weight)[order]
         self.steps = np.searchsorted(start, np.arange(len(codes) + 1))
-        # Backward weights, from the last character of all units to their first.
+        # Backward weights, from the last character of all units to their first, as logarithms.
         self.end = start + length
         stop = self.end == ends[start]
-        total, chance = np.zeros(len(codes) + 1), np.zeros(len(start))
+        weight, total = np.log(weight), np.zeros(len(codes) + 1)
         left = ends[start] - start
         by_left = np.argsort(left, kind="stable")
         for part in np.split(by_left, np.flatnonzero(np.diff(left[by_left])) + 1):
-            chance[part] = weight[part] * np.where(stop[part], 1.0, total[self.end[part]])
-            np.add.at(total, start[part], chance[part])
-        chance /= total[start]
+            weight[part] += np.where(stop[part], 0.0, total[self.end[part]])
+            firsts = np.flatnonzero(np.diff(start[part], prepend=-1))
+            total[start[part[firsts]]] = np.logaddexp.reduceat(weight[part], firsts)
+        log = weight - total[start]
         # The likeliest step of each place comes first, so most draws need one comparison.
-        order = np.lexsort((-chance, start))
-        self.chance, self.start, self.piece = chance[order], start, self.piece[order]
+        order = np.lexsort((-log, start))
+        self.log, self.start, self.piece = log[order], start, self.piece[order]
         self.end = np.where(stop, -1, self.end)[order]
-        self.log = np.log(self.chance)
-        self.sums = np.cumsum(self.chance)
-
-    def draw(self, at: np.ndarray, noise: np.random.Generator) -> np.ndarray:
-        """Random steps from each place to the end of its unit, in order."""
+        self.chance = np.exp(self.log)
+        # The chance of each step or one before it at its place; a place's last step takes what is left.
+        self.upto = self.chance.copy()
+        later = np.flatnonzero(np.diff(start, prepend=-1) == 0)
+        rank = later - self.steps[start[later]]
+        by_rank = np.argsort(rank, kind="stable")
+        for part in np.split(later[by_rank], np.flatnonzero(np.diff(rank[by_rank])) + 1):
+            self.upto[part] += self.upto[part - 1]
+        self.upto[self.steps[1:] - 1] = 2.0
+
+    def draw(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random steps from each place to the end of its unit, in order, and the number of steps of each."""
         rows, taken, active = [], [], np.arange(len(at))
+        counts = np.zeros(len(at), np.int64)
         while active.size:
-            step, value = self.steps[at], noise.random(len(at))
-            later = np.flatnonzero(value >= self.chance[step])
-            if later.size:
-                first, last = step[later], self.steps[at[later] + 1] - 1
-                found = np.searchsorted(self.sums, self.sums[first] - self.chance[first] + value[later], side="right")
-                step[later] = np.minimum(np.maximum(found, first), last)
+            step, value = self.steps[at], _uniform(keys)
+            later = np.flatnonzero(value >= self.upto[step])
+            while later.size:
+                step[later] += 1
+                later = later[value[later] >= self.upto[step[later]]]
             rows.append(active), taken.append(step)
+            counts[active] += 1
             at = self.end[step]
-            active, at = active[at >= 0], at[at >= 0]
-        if not taken:
-            return np.zeros(0, np.int64)
-        return np.concatenate(taken)[np.argsort(np.concatenate(rows), kind="stable")]
+            going = np.flatnonzero(at >= 0)
+            active, at, keys = active[going], at[going], keys[going] + PIECE_STEP
+        out = np.zeros(int(counts.sum()), np.int64)
+        places = np.cumsum(counts) - counts
+        for turn, (active, step) in enumerate(zip(rows, taken)):
+            out[places[active] + turn] = step
+        return out, counts
 
     def ids(self, steps: np.ndarray) -> np.ndarray:
         """Piece ids of steps, characters without a piece written as bytes."""
@@ -157,43 +191,54 @@ class Lattice:
         return pieces.astype(np.int32)
 
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A random number from 0 to below 1 for every counter."""
+    mixed = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
+
+
 def _below(mass: np.ndarray, bound: float, noise: np.random.Generator) -> np.ndarray:
     """Gumbel noise at each log ``mass``, given that it is at most ``bound``."""
     free = mass - np.log(-np.log(noise.random(len(mass)) + 1e-300) + 1e-300)
     return -np.logaddexp(-bound, -free)
 
 
-def sample_segmentations(lattice: Lattice, units: np.ndarray, count: int, seed: int) -> list[tuple]:
-    """Up to ``count`` different segmentations of the text made of ``units``.
+class Search:
+    """The samples of one text so far, and the sets of segmentations that may hold the next one."""
 
-    Returns steps, log probability and inclusion probability of each, largest
-    sum first.  A text with fewer segmentations gives all it has, and their
-    inclusion is 1.
-    """
-    noise = np.random.Generator(np.random.PCG64(seed))
-    starts = lattice.first[units]
-    # A set of segmentations: its best sum, a tie-break, the steps all begin with, and steps not to take next.
-    top = float(-np.log(-np.log(noise.random())))
-    queue = [(-top, 0, np.zeros(0, np.int64), ())]
-    out, made = [], 1
-    while queue and len(out) < count:
-        bound, _, head, banned = heapq.heappop(queue)
-        bound, kept = -bound, len(head)
+    def __init__(self, lattice: Lattice, units: np.ndarray, seed: int):
+        self.lattice, self.starts = lattice, lattice.first[units]
+        self.noise = np.random.Generator(np.random.PCG64(seed))
+        # A set: its best sum, a tie-break, the steps all begin with, and steps not to take next.
+        self.queue = [(float(np.log(-np.log(self.noise.random()))), 0, np.zeros(0, np.int64), ())]
+        self.made, self.samples = 1, []
+
+    def open(self) -> tuple[np.ndarray, int]:
+        """Take the set with the best sum; returns the places from which its winner is still to be drawn, and a seed."""
+        lattice = self.lattice
+        bound, _, head, banned = heapq.heappop(self.queue)
+        kept = len(head)
         if banned:  # take another step from the place of the banned ones
             place = lattice.start[banned[0]]
             steps = np.arange(lattice.steps[place], lattice.steps[place + 1])
             steps = steps[~np.isin(steps, banned)]
             odds = np.cumsum(lattice.chance[steps])
-            step = steps[min(np.searchsorted(odds, noise.random() * odds[-1]), len(steps) - 1)]
+            step = steps[min(np.searchsorted(odds, self.noise.random() * odds[-1]), len(steps) - 1)]
             head = np.append(head, step)
-        done = int((lattice.end[head] < 0).sum())
-        rest = starts[done:]
+        rest = self.starts[int((lattice.end[head] < 0).sum()):]
         if head.size and lattice.end[head[-1]] >= 0:
             rest = np.append(lattice.end[head[-1]], rest[1:])
-        steps = np.concatenate([head, lattice.draw(rest, noise)])
+        self.current = -bound, kept, head, banned
+        return rest, int(self.noise.integers(1 << 63))
+
+    def close(self, drawn: np.ndarray, wanted: int) -> None:
+        """Add the winner of the opened set, and part the others by the first step in which they differ."""
+        lattice = self.lattice
+        bound, kept, head, banned = self.current
+        steps = np.concatenate([head, drawn])
         logs = lattice.log[steps]
-        out.append((steps, float(logs.sum()), bound))
-        # The other segmentations of the set, by the first step in which they differ.
+        self.samples.append((steps, float(logs.sum())))
         before = np.cumsum(logs) - logs
         # Sets that are less likely than 1 in 10 to the power of 26 are beyond what the noise resolves.
         before = before[:max(kept + 1, int(np.searchsorted(-before, 60.0)))]
@@ -201,14 +246,41 @@ def sample_segmentations(lattice: Lattice, units: np.ndarray, count: int, seed:
         if banned:
             others[kept] -= lattice.chance[list(banned)].sum()
         open_steps = kept + np.flatnonzero(others[kept:] > 1e-12)
-        sums = _below(before[open_steps] + np.log(others[open_steps]), bound, noise)
-        for at in np.argsort(-sums)[:count - len(out) + 1]:
+        sums = _below(before[open_steps] + np.log(others[open_steps]), bound, self.noise)
+        for at in np.argsort(-sums)[:wanted - len(self.samples) + 1]:
             place = open_steps[at]
-            heapq.heappush(queue, (-float(sums[at]), made, steps[:place],
-                                   (*(banned if place == kept else ()), int(steps[place]))))
-            made += 1
-    limit = -queue[0][0] if queue else -np.inf
-    return [(steps, log, float(-np.expm1(-np.exp(min(700.0, log - limit))))) for steps, log, _ in out]
+            heapq.heappush(self.queue, (-float(sums[at]), self.made, steps[:place],
+                                        (*(banned if place == kept else ()), int(steps[place]))))
+            self.made += 1
+
+    def found(self) -> list[tuple]:
+        """Steps, log probability and inclusion probability of each sample, largest sum first."""
+        limit = -self.queue[0][0] if self.queue else -np.inf
+        return [(steps, log, float(-np.expm1(-np.exp(min(700.0, log - limit))))) for steps, log in self.samples]
+
+
+def sample_segmentations(lattice: Lattice, texts: list[np.ndarray], count: int, seeds: list[int]) -> list[list[tuple]]:
+    """Up to ``count`` different segmentations of each text, given as its units, with a seed for each.
+
+    The next samples of all texts are drawn together.  Returns steps, log
+    probability and inclusion probability of each, largest sum first.  A text
+    with fewer segmentations gives all it has, and their inclusion is 1.
+    """
+    searches = [Search(lattice, units, seed) for units, seed in zip(texts, seeds)]
+    for _ in range(count):
+        active = [search for search in searches if search.queue]
+        if not active:
+            break
+        places, seeds = zip(*[search.open() for search in active])
+        sizes = np.array([len(rest) for rest in places])
+        ends = np.cumsum(sizes)
+        number = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+        keys = np.repeat(np.array(seeds, np.uint64), sizes) + number.astype(np.uint64) * PART_STEP
+        steps, counts = lattice.draw(np.concatenate(places), keys)
+        bounds = np.append(0, np.cumsum(counts))
+        for search, start, end in zip(active, bounds[ends - sizes], bounds[ends]):
+            search.close(steps[start:end], count)
+    return [search.found() for search in searches]
 
 
 def encode_samples(docs: DataFrame, model: str, count: int = 2) -> DataFrame:
@@ -242,13 +314,12 @@ def encode_samples(docs: DataFrame, model: str, count: int = 2) -> DataFrame:
 def encode_block(rows: list[tuple], vocabulary: Vocabulary, count: int) -> pd.DataFrame:
     """The samples of some (key, text) rows, whose lattices share their equal parts."""
     known: dict[str, int] = {}
-    parts = [np.array([known.setdefault(unit, len(known)) for unit in UNIT.findall(" " + text)]) for _, text in rows]
+    texts = [np.array([known.setdefault(unit, len(known)) for unit in units])
+             for units in vocabulary.parts([" " + text for _, text in rows])]
     lattice = Lattice(list(known), vocabulary)
-    out = []
-    for (key, _), units in zip(rows, parts):
-        samples = sample_segmentations(lattice, units, count, crc32(str(key).encode()))
-        out += [(key, number, lattice.ids(steps), log, inclusion)
-                for number, (steps, log, inclusion) in enumerate(samples)]
+    samples = sample_segmentations(lattice, texts, count, [crc32(str(key).encode()) for key, _ in rows])
+    out = [(key, number, lattice.ids(steps), log, inclusion)
+           for (key, _), found in zip(rows, samples) for number, (steps, log, inclusion) in enumerate(found)]
     return pd.DataFrame(out, columns=["doc_id", "sample", "ids", "log_probability", "inclusion"])
 
 

@@ -219,7 +219,8 @@ def test_pieces_round_trip(spark):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the piece model")
 def test_samples_follow_their_probabilities():
     lattice = pieces.Lattice([" that"], pieces.Vocabulary(pieces.default_model()))
-    first = Counter(tuple(pieces.sample_segmentations(lattice, np.array([0]), 2, seed)[0][0].tolist()) for seed in range(4000))
+    samples = pieces.sample_segmentations(lattice, [np.array([0])] * 4000, 2, list(range(4000)))
+    first = Counter(tuple(found[0][0].tolist()) for found in samples)
     for steps, count in first.most_common(2):
         assert count / 4000 == pytest.approx(lattice.chance[list(steps)].prod(), abs=0.03)
 
