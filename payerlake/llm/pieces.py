@@ -46,6 +46,11 @@ def _pairs(codes: np.ndarray) -> np.ndarray:
     return mixed >> np.uint32(32 - PAIR_BITS)
 
 
+def _slots(values: np.ndarray) -> np.ndarray:
+    """Slot of each hash of a piece's characters."""
+    return (values * PART_STEP) >> np.uint64(64 - PAIR_BITS)
+
+
 class Vocabulary:
     """Pieces with their weights, looked up by a hash of their characters."""
 
@@ -73,11 +78,13 @@ class Vocabulary:
                     value = (value * int(FACTOR) + ord(c) + 1) % (1 << 64)
                 found.setdefault(len(text), []).append((value, i))
                 self.joined[_pairs(np.frombuffer(text.encode("utf-32-le"), np.uint32))] = True
-        self.by_length = {}
+        self.by_length, self.known = {}, np.zeros(1 << PAIR_BITS, bool)
         for length, rows in found.items():
             rows.sort()
             ids = np.array([i for _, i in rows])
-            self.by_length[length] = (np.array([value for value, _ in rows], np.uint64), ids, np.exp(scores[ids]))
+            values = np.array([value for value, _ in rows], np.uint64)
+            self.by_length[length] = values, ids, np.exp(scores[ids])
+            self.known[_slots(values)] = True
 
     def parts(self, texts: list[str]) -> list[list[str]]:
         """Each text cut wherever no piece can span the cut."""
@@ -118,42 +125,37 @@ class Lattice:
             value = value * FACTOR + codes[active + size - 1] + np.uint64(1)
             if size in vocabulary.by_length:
                 known, ids, weights = vocabulary.by_length[size]
-                at = np.minimum(np.searchsorted(known, value), len(known) - 1)
-                hit = known[at] == value
-                start.append(active[hit]), piece.append(ids[at[hit]]), weight.append(weights[at[hit]])
+                likely = np.flatnonzero(vocabulary.known[_slots(value)])  # rules out most strings at once
+                at = np.minimum(np.searchsorted(known, value[likely]), len(known) - 1)
+                hit = known[at] == value[likely]
+                start.append(active[likely[hit]]), piece.append(ids[at[hit]]), weight.append(weights[at[hit]])
                 length.append(np.full(int(hit.sum()), size))
             if size == 1:  # characters without a piece of their own stand for their bytes
                 lacking = np.setdiff1d(places, start[0] if start else [], assume_unique=True)
                 start.append(lacking), piece.append(vocabulary.size + codes[lacking].astype(np.int64))
                 weight.append(np.full(lacking.size, vocabulary.floor)), length.append(np.ones(lacking.size, np.int64))
-        start, length = np.concatenate(start), np.concatenate(length)
+        # The longest step of each place comes first: it is mostly the likeliest, so most draws need one comparison.
+        start, length, piece, weight = (np.concatenate(one[::-1]) for one in (start, length, piece, weight))
         order = np.argsort(start, kind="stable")
-        start, length = start[order], length[order]
-        self.piece, weight = np.concatenate(piece)[order], np.concatenate(weight)[order]
+        start, length, self.piece, weight = start[order], length[order], piece[order], weight[order]
         self.steps = np.searchsorted(start, np.arange(len(codes) + 1))
         # Backward weights, from the last character of all units to their first, as logarithms.
         self.end = start + length
         stop = self.end == ends[start]
         weight, total = np.log(weight), np.zeros(len(codes) + 1)
         left = ends[start] - start
-        by_left = np.argsort(left, kind="stable")
-        for part in np.split(by_left, np.flatnonzero(np.diff(left[by_left])) + 1):
+        for part in _equal_parts(left):
             weight[part] += np.where(stop[part], 0.0, total[self.end[part]])
             firsts = np.flatnonzero(np.diff(start[part], prepend=-1))
             total[start[part[firsts]]] = np.logaddexp.reduceat(weight[part], firsts)
-        log = weight - total[start]
-        # The likeliest step of each place comes first, so most draws need one comparison.
-        order = np.lexsort((-log, start))
-        self.log, self.start, self.piece = log[order], start, self.piece[order]
-        self.end = np.where(stop, -1, self.end)[order]
+        self.start, self.end = start, np.where(stop, -1, self.end)
+        self.log = weight - total[start]
         self.chance = np.exp(self.log)
         # The chance of each step or one before it at its place; a place's last step takes what is left.
         self.upto = self.chance.copy()
         later = np.flatnonzero(np.diff(start, prepend=-1) == 0)
-        rank = later - self.steps[start[later]]
-        by_rank = np.argsort(rank, kind="stable")
-        for part in np.split(later[by_rank], np.flatnonzero(np.diff(rank[by_rank])) + 1):
-            self.upto[part] += self.upto[part - 1]
+        for part in _equal_parts(later - self.steps[start[later]]):
+            self.upto[later[part]] += self.upto[later[part] - 1]
         self.upto[self.steps[1:] - 1] = 2.0
 
     def draw(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +193,14 @@ class Lattice:
         return pieces.astype(np.int32)
 
 
+def _equal_parts(values: np.ndarray) -> list[np.ndarray]:
+    """Places of each value, smallest value first."""
+    if values.max(initial=0) < 1 << 16:
+        values = values.astype(np.uint16)  # sorted by digits, in linear time
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     """A random number from 0 to below 1 for every counter."""
     mixed = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
