@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payerlake.llm.work import spaced
 from payerlake.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -40,9 +41,14 @@ MAX_ITEMS = 100_000
 LEAKS = "array<struct<item_id:long,score:double,question:double,answer:double,first_word:long>>"
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words; letters of scripts without spaces, such as Chinese, are words of their own."""
+    return WORD.findall(spaced(text.lower()))
+
+
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words of an item's question and answer: its last sentence answers the rest."""
-    sentences = [words for part in re.split(r"(?<=[.?!])\s+|\n", text) if (words := WORD.findall(part.lower()))]
+    sentences = [words for part in re.split(r"(?<=[.?!])\s+|(?<=[。？！])|\n", text) if (words := words_of(part))]
     if len(sentences) < 2:
         return (sentences[0] if sentences else []), []
     return [word for words in sentences[:-1] for word in words], sentences[-1]
@@ -90,7 +96,7 @@ class ItemIndex:
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float, float, int]]:
         """Items in ``text``: id, score, overlap of question and answer, and the passage's first word."""
-        words = WORD.findall((text or "").lower())
+        words = words_of(text or "")
         if not words or not self.ids:
             return []
         codes = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))

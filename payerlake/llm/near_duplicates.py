@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.llm.work import remove_written, tables_written, text_or_empty, written
+from payerlake.llm.work import remove_written, spaced, tables_written, text_or_empty, written
 from payerlake.operators.components import connected_components
 from payerlake.sources.tables import read_table
 
@@ -51,8 +51,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's five-word shingles; a shorter text is one shingle, one without words has none."""
-    words = np.fromiter(map(crc32, text.lower().encode("utf-8", "replace").split()), np.uint64)
+    """Hashes of the text's five-word shingles; a shorter text is one shingle, one without words has none.
+
+    Letters of scripts without spaces, such as Chinese, count as words.
+    """
+    words = np.fromiter(map(crc32, spaced(text.lower()).encode("utf-8", "replace").split()), np.uint64)
     if not words.size:
         return words
     if words.size < SHINGLE:

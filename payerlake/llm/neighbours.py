@@ -67,7 +67,9 @@ class Voters(NamedTuple):
     labels: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Share of label 1 among each text's nearest labelled documents, weighted by similarity."""
+        """Share of label 1 among each text's nearest labelled documents, weighted by similarity; 0.5 without any."""
+        if not self.labels.size:
+            return np.full(len(texts), 0.5)
         own = _unit((np.stack([text_features(text) for text in texts]) - self.mean) @ self.projection)
         near = own @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
@@ -82,6 +84,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def fit_voters(features: np.ndarray, labels: np.ndarray) -> Voters:
     """Latent-semantic vectors of labelled feature rows, by a randomised decomposition."""
+    if not labels.size:
+        return Voters(np.zeros(FEATURES), np.zeros((FEATURES, 0)), np.zeros((0, 0)), labels)
     mean = features.mean(axis=0)
     centred = features - mean
     size = min(DIMENSIONS, *centred.shape)
@@ -105,9 +109,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, usable: Column, limit:
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
             .mapInPandas(to_features, "quality int, features binary").collect())
-    if not rows:
-        raise ValueError("no labelled documents to learn from")
-    features = np.stack([np.frombuffer(row["features"], np.float16) for row in rows]).astype(np.float32)
+    features = np.array([np.frombuffer(row["features"], np.float16) for row in rows], np.float32).reshape(-1, FEATURES)
     return features, np.array([row["quality"] for row in rows], float)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,16 @@ def remove_written(spark: SparkSession, folders: list[str]) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: their words are not parted by spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def spaced(text: str) -> str:
+    """``text`` with each letter of a script without spaces set apart, so that it counts as a word."""
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

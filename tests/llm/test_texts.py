@@ -231,3 +231,20 @@ def test_duplicates_are_dropped_by_row(spark):
     kept = near_duplicates.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == sorted(
         [(0, "y"), (1, LONG), (1, other), (2, "a third text"), (4, "x")])
+
+
+def test_texts_without_spaces(spark):
+    letters = [chr(0x4e00 + n * 37 % 5000) for n in range(400)]
+    copy = "".join(letters[:200] + ["\u3042"] + letters[201:])
+    rows = near_duplicates.drop_duplicates(docs(spark, "".join(letters), copy, "".join(letters[::-1]))).collect()
+    assert len(rows) == 2
+    index = decontamination.ItemIndex([(7, "".join(letters[50:90]) + "\uff1f" + "".join(letters[90:110]))])
+    assert [leak[0] for leak in index.leaks("".join(letters))] == [7]
+    assert not index.leaks("".join(letters[::-1]))
+
+
+def test_neighbour_scores_of_empty_tables(spark):
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    assert neighbours.held_out_scores(docs(spark), labels).count() == 0
+    rows = neighbours.held_out_scores(docs(spark, "some text", None), labels.where("false")).collect()
+    assert [(r["score"], r["predicted"]) for r in rows] == [(0.5, 0)] * 2
