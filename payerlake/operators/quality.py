@@ -1,9 +1,8 @@
 """Data-quality checks over landed feed files: a column-by-expectation rule matrix.
 
-Rules are evaluated per file.  Null and not-null checks are conditional
-counts in one aggregation per file; uniqueness counts values per (file,
-value) first, so a value repeated across a large share of rows is combined
-map-side.  The report is small (files x rules) and decides the route of each
+Rules are evaluated per file, all in one scan.  Rows are counted per (file,
+column, value) first, so a value repeated across a large share of rows is
+combined map-side, and these counts answer every rule of a column.  The report is small (files x rules) and decides the route of each
 whole file.
 """
 
@@ -34,34 +33,28 @@ def check_rules(rules: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
 def validation_report(df: DataFrame, rules: Sequence[tuple[str, str]], file_col: str = "file_name") -> DataFrame:
     """One row per (file, column, expectation): success, element and unexpected counts and percent.
 
-    Values are trimmed and blank counts as null.
+    Values are trimmed and blank counts as null.  A rule given twice is reported once.
     """
     rules = check_rules(rules)
-    columns = list(dict.fromkeys(c for c, _ in rules))
-    cleaned = df.select(file_col, *[clean(f"`{c}`").alias(c) for c in columns])
-    per_file = cleaned.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("element_count"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in columns])
-    parts = []
-    for column, expectation in rules:
-        if expectation == "unique":
-            continue
-        nulls = F.col(f"null__{column}")
-        unexpected = nulls if expectation == "not_null" else F.col("element_count") - nulls
-        parts.append(per_file.select(file_col, F.lit(column).alias("column_name"),
-                                     F.lit(expectation).alias("expectation"), "element_count",
-                                     unexpected.cast("bigint").alias("unexpected_count")))
-    for column in dict.fromkeys(c for c, e in rules if e == "unique"):
-        repeated = (cleaned.where(F.col(column).isNotNull())
-                    .groupBy(file_col, column).agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") > 1)
-                    .groupBy(file_col).agg(F.sum("n").alias("repeated")))
-        parts.append(per_file.join(repeated, file_col, "left").select(
-            file_col, F.lit(column).alias("column_name"), F.lit("unique").alias("expectation"),
-            "element_count", F.coalesce("repeated", F.lit(0)).cast("bigint").alias("unexpected_count")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    unique = {c for c, e in rules if e == "unique"}
+    # Values matter for uniqueness only; elsewhere all present ones count as one.
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (clean(f"`{c}`") if c in unique else F.when(clean(f"`{c}`").isNotNull(), "")).alias("value"))
+        for c in dict.fromkeys(c for c, _ in rules)])
+    counted = (df.select(file_col, F.inline(entries))
+               .groupBy(file_col, "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    absent = F.col("value").isNull()
+    totals = counted.groupBy(file_col, "column_name").agg(
+        F.sum("n").alias("element_count"),
+        F.coalesce(F.sum(F.when(absent, F.col("n"))), F.lit(0)).alias("not_null"),
+        F.coalesce(F.sum(F.when(~absent, F.col("n"))), F.lit(0)).alias("null"),
+        F.coalesce(F.sum(F.when(~absent & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("unique"))
+    # Each column's counts meet the rules that name it.
+    checks = F.array(*[
+        F.when(F.col("column_name") == c, F.struct(F.lit(e).alias("expectation"), F.col(e).alias("unexpected_count")))
+        for c, e in dict.fromkeys(rules)])
+    report = totals.select(file_col, "column_name", "element_count", F.inline(F.array_compact(checks)))
     return report.select(
         F.col(file_col).alias("file_name"), "column_name", "expectation",
         (F.col("unexpected_count") == 0).alias("success"), "element_count", "unexpected_count",

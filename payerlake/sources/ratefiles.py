@@ -21,11 +21,10 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.sources.files import require_files
+from payerlake.sources.files import located, require_files
 
 # Element schemas of the two arrays, as the rate tables store them.
 REFERENCE_SCHEMA = ("provider_group_id bigint, "
@@ -98,15 +97,18 @@ class _Reader:
 
 
 def _open(path: str):
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    fs, inner = pafs.FileSystem.from_uri(path)
+    fs, inner = located(path)
     return fs.open_input_stream(inner, compression="gzip" if path.endswith(".gz") else None)
 
 
-def rate_file_elements(path: str, chunk: int = CHUNK_CHARS) -> Iterator[tuple[str, int, str]]:
-    """(array name, position, element JSON) for every element of the wanted top-level arrays."""
-    decoder = json.JSONDecoder()
+def rate_file_elements(path: str, chunk: int = CHUNK_CHARS,
+                       wanted: tuple[str, ...] = ARRAYS) -> Iterator[tuple[str, int, str]]:
+    """(array name, position, element JSON) for every element of the ``wanted`` top-level arrays.
+
+    Reading ends with the last of them; the other array is passed over one
+    element at a time.
+    """
+    decoder, missing = json.JSONDecoder(), set(wanted)
     with _open(path) as stream:
         reader = _Reader(stream, chunk)
         reader.expect("{")
@@ -123,13 +125,17 @@ def rate_file_elements(path: str, chunk: int = CHUNK_CHARS) -> Iterator[tuple[st
                 else:
                     while True:
                         _, text = reader.value(decoder)
-                        yield key, index, text
+                        if key in wanted:
+                            yield key, index, text
                         index += 1
                         if reader.peek() == ",":
                             reader.expect(",")
                             continue
                         reader.expect("]")
                         break
+                missing.discard(key)
+                if not missing:
+                    return
             else:
                 reader.value(decoder)
             if reader.peek() == ",":
@@ -139,31 +145,39 @@ def rate_file_elements(path: str, chunk: int = CHUNK_CHARS) -> Iterator[tuple[st
             return
 
 
-def _elements(batches: Iterator[pa.RecordBatch], batch_rows: int) -> Iterator[pa.RecordBatch]:
-    names = ["file_name", "array", "position", "element"]
+def _elements(batches: Iterator[pa.RecordBatch], array: str, batch_chars: int) -> Iterator[pa.RecordBatch]:
+    """Elements of one array of each listed file, in batches of about ``batch_chars`` characters."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
             name = path.rsplit("/", 1)[-1]
-            rows: list[tuple] = []
-            for array, position, text in rate_file_elements(path):
-                rows.append((name, array, position, text))
-                if len(rows) >= batch_rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+            positions, texts, size = [], [], 0
+            for _, position, text in rate_file_elements(path, wanted=(array,)):
+                positions.append(position), texts.append(text)
+                size += len(text)
+                if size >= batch_chars:
+                    yield _element_batch(name, positions, texts)
+                    positions, texts, size = [], [], 0
+            if texts:
+                yield _element_batch(name, positions, texts)
+
+
+def _element_batch(name: str, positions: list[int], texts: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([name] * len(texts)), pa.array(positions, pa.int64()), pa.array(texts)],
+        names=["file_name", "position", "element"])
 
 
 def read_rate_files(spark: SparkSession, path: str, glob: str | None = None,
-                    spread: int | None = None, batch_rows: int = 2048) -> tuple[DataFrame, DataFrame]:
+                    spread: int | None = None, batch_chars: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
     """(provider references, items) of every rate file under ``path``.
 
     References: ``file_name``, ``ref_index``, ``provider_group_id``,
     ``provider_groups``.  Items: ``file_name``, ``item_index`` and the item
     fields.  ``file_name`` is the name of the landed file.  One task streams
-    each file; the element texts are then spread over
-    ``spread`` partitions (default: the session's shuffle partitions) for
-    parsing.
+    each file and hands its elements on in batches of ``batch_chars``
+    characters; they are then spread over ``spread`` partitions (default: the
+    session's shuffle partitions) for parsing.  Each of the two results reads
+    its own array only.
     """
     reader = spark.read.format("binaryFile")
     if glob:
@@ -171,15 +185,17 @@ def read_rate_files(spark: SparkSession, path: str, glob: str | None = None,
     # The listing scan places files by size (a large file gets a task of its own) and
     # reads no content; a shuffle here would let adaptive execution pack all paths into one task.
     listing = require_files(reader.load(path), path).select("path")
-    out = "file_name string, array string, position bigint, element string"
-    texts = listing.mapInArrow(lambda it: _elements(it, batch_rows), out)
     parts = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.repartition(parts)
-    refs = (texts.where(F.col("array") == "provider_references")
+
+    def elements(array: str) -> DataFrame:
+        return listing.mapInArrow(lambda it: _elements(it, array, batch_chars),
+                                  "file_name string, position bigint, element string").repartition(parts)
+
+    refs = (elements("provider_references")
             .select("file_name", F.col("position").alias("ref_index"),
                     F.from_json("element", REFERENCE_SCHEMA).alias("r"))
             .select("file_name", "ref_index", "r.*"))
-    items = (texts.where(F.col("array") == "in_network")
+    items = (elements("in_network")
              .select("file_name", F.col("position").alias("item_index"),
                      F.from_json("element", ITEM_SCHEMA).alias("i"))
              .select("file_name", "item_index", "i.*"))

@@ -78,7 +78,7 @@ def patient_intake_run(spark: SparkSession, landing: str, root: str, tenant: str
     Processed drops are archived; resource ids are those a batch load gives.
     """
     def handle(paths: list[str], batch_id: int) -> None:
-        feed = read_csv_folder(spark, paths, PATIENT_FEED_COLUMNS)
+        feed = read_csv_folder(spark, paths, PATIENT_FEED_COLUMNS, multiline=True)
         write_batch(patient_load(feed, tenant), f"{root}/out", batch_id)
 
     process_new_files(spark, landing, handle, f"{root}/checkpoint", glob="*.csv",

@@ -102,3 +102,16 @@ def test_member_rows_come_from_the_patient_resource(spark):
     row = members.first()
     assert (row.org_id, row.affiliate_id, row.lob_id, str(row.created_on)) == (7, 8, 9, "2024-05-01")
     assert details.count() == len(want)
+
+
+def test_all_rules_of_a_file_in_one_scan(spark):
+    rows = [("a", "1", None), ("a", "1 ", ""), ("a", "2", " "), ("a", None, "x"), ("b", "1", None), ("b", "3", None)]
+    df = spark.createDataFrame(rows, "file_name string, id string, note string")
+    rules = [("id", "unique"), ("id", "not_null"), ("note", "null"), ("note", "unique")]
+    report = validation_report(df, rules)
+    got = {(r.file_name, r.column_name, r.expectation): (r.element_count, r.unexpected_count) for r in report.collect()}
+    assert got == {("a", "id", "unique"): (4, 2), ("a", "id", "not_null"): (4, 1), ("a", "note", "null"): (4, 1),
+                   ("a", "note", "unique"): (4, 0), ("b", "id", "unique"): (2, 0), ("b", "id", "not_null"): (2, 0),
+                   ("b", "note", "null"): (2, 0), ("b", "note", "unique"): (2, 0)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") <= 2 and "Union" not in plan and "Join" not in plan
