@@ -9,7 +9,9 @@ label's label), which shortens long chains geometrically.
 
 Every round is a few aggregations and joins keyed by node or attribute; a hot
 attribute shared by a large share of records is a partial ``min`` aggregate
-and a many-to-one join that adaptive execution splits.  Labels are
+and a many-to-one join that adaptive execution splits.  All joins are merge
+joins: labels are as many as records, and a broadcast would gather them on
+the driver several times a round.  Labels are
 checkpointed each round to the session's checkpoint folder, which bounds the
 plan and makes a lost executor cost one round, not the whole history.
 """
@@ -37,18 +39,16 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
              .checkpoint())
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     while True:
-        attr_label = (edges.join(labels, "n").groupBy("a").agg(F.min("label").alias("alabel")))
-        node_label = (edges.join(attr_label, "a").groupBy("n").agg(F.min("alabel").alias("nlabel")))
-        spread = (labels.join(node_label, "n", "left")
-                  .select("n", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
+        attr_label = (edges.join(labels.hint("merge"), "n").groupBy("a").agg(F.min("label").alias("alabel")))
+        node_label = (edges.join(attr_label.hint("merge"), "a").groupBy("n").agg(F.min("alabel").alias("nlabel")))
+        spread = (labels.withColumnRenamed("label", "old").join(node_label.hint("merge"), "n", "left")
+                  .select("n", "old", F.least("old", F.coalesce("nlabel", "old")).alias("label")))
         target = spread.select(F.col("n").alias("t"), F.col("label").alias("tlabel"))
-        jumped = (spread.join(target, spread["label"] == target["t"], "left")
-                  .select("n", F.least("label", F.coalesce("tlabel", "label")).alias("label"))
+        jumped = (spread.join(target.hint("merge"), spread["label"] == target["t"], "left")
+                  .select("n", "old", F.least("label", F.coalesce("tlabel", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("n", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
@@ -57,7 +57,7 @@ def clusters(nodes: DataFrame, links: DataFrame, node: str, attr: str = "attr")
     """Every node of ``nodes`` with its cluster id (smallest node id) and cluster size."""
     comp = connected_components(links, node, attr)
     labelled = (nodes.select(node).distinct()
-                .join(comp, node, "left")
+                .join(comp.hint("merge"), node, "left")
                 .select(node, F.coalesce("component", F.col(node)).alias("cluster_id")))
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select(node, "cluster_id", "cluster_size")
+    return labelled.join(sizes.hint("merge"), "cluster_id").select(node, "cluster_id", "cluster_size")
