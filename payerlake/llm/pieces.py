@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from payerlake.llm.work import text_or_empty
 from payerlake.sources.tables import read_table
 
-BLOCK_CHARS = 1_000_000  # text whose lattice is built and sampled at once
+BLOCK_CHARS = 500_000  # text whose lattice is built and sampled at once; takes about 230 bytes a character if no word repeats
 FACTOR = np.uint64(0x100000001B3)
 PAIR_BITS = 20
 # Steps between the counters that random numbers are mixed from: one for parts of a text, one for pieces of a part.
@@ -307,20 +307,26 @@ def encode_samples(docs: DataFrame, model: str, count: int = 2) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            block, chars = [], 0
-            for row in zip(batch["doc_id"], batch["text"]):
-                block.append(row)
-                chars += len(row[1])
-                if chars >= BLOCK_CHARS:
-                    yield encode_block(block, shared.value, count)
-                    block, chars = [], 0
-            if block:
+            for block in _blocks(zip(batch["doc_id"], batch["text"])):
                 yield encode_block(block, shared.value, count)
 
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     return rows.mapInPandas(encode, f"doc_id {key}, {SAMPLES}")
 
 
+def _blocks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The (key, text) rows in blocks, each closed by the text that brings it to ``BLOCK_CHARS``."""
+    block, chars = [], 0
+    for row in rows:
+        block.append(row)
+        chars += len(row[1])
+        if chars >= BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    if block:
+        yield block
+
+
 def encode_block(rows: list[tuple], vocabulary: Vocabulary, count: int) -> pd.DataFrame:
     """The samples of some (key, text) rows, whose lattices share their equal parts."""
     known: dict[str, int] = {}

@@ -1,6 +1,7 @@
 """Sampled segmentations against all segmentations of short texts."""
 
 import os
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
@@ -70,3 +71,16 @@ def test_samples_do_not_depend_on_the_block(vocabulary):
     assert [list(ids) for ids in together["ids"]] == [list(ids) for one in alone for ids in one["ids"]]
     long = pieces.encode_block([(1, "ab" * 20_000 + " " * 5000)], vocabulary, 2)
     assert [vocabulary.decode(ids) for ids in long["ids"]] == ["ab" * 20_000 + " " * 5000] * 2
+
+
+def test_memory_of_texts_without_repeated_words(vocabulary):
+    # made-up words of random letters
+    letters = np.random.default_rng(1).integers(97, 123, (150_000, 7), dtype=np.uint8)
+    words = [bytes(word).decode() for word in letters]
+    rows = [(at, " ".join(words[at:at + 500])) for at in range(0, len(words), 500)]
+    tracemalloc.start()
+    encoded = sum(len(pieces.encode_block(block, vocabulary, 2)) for block in pieces._blocks(rows))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert encoded == 2 * len(rows)
+    assert peak < 150_000_000
